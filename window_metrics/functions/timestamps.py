@@ -20,7 +20,10 @@ EVENT_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}$"
 # is appended; single letters accept both padded and unpadded fields.
 EVENT_TIME_PATTERN = "yyyy-M-d H:m:s.SSSSSSX"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_event_time(text: Column) -> Column:
@@ -50,7 +53,7 @@ def window_label(end_second: Column) -> Column:
 
     Computed on ``TIMESTAMP_NTZ`` so that no session time zone is applied.
     """
-    return F.timestamp_add("SECOND", end_second, _EPOCH_NTZ).cast("string")
+    return F.timestamp_add("SECOND", end_second, _epoch_ntz()).cast("string")
 
 
 def second_to_timestamp(second: Column) -> Column:

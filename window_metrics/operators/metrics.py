@@ -104,7 +104,7 @@ def window_totals(
     totals = aggregate_windows(
         prepared_deliveries(events),
         list(keys),
-        _client_measures(),
+        client_measures(),
         shape.size,
         shape.period,
         plan=plan,
@@ -119,7 +119,7 @@ def window_totals(
     )
 
 
-def _client_measures():
+def client_measures():
     return [
         count_rows("nr_events"),
         total("total_nr_words", "nr_words"),
