@@ -42,7 +42,6 @@ from window_metrics.schema import DELIVERED, EVENT_FIELDS, INTEGER_FIELDS, TEXT_
 MOVING_AVERAGE = "moving_average"
 CLIENT_METRICS = "client_metrics"
 
-_TEXT = "_payload_text"
 _UTF8 = "_payload_utf8"
 _OBJ = "_payload_object"
 
@@ -53,17 +52,20 @@ def _as_text(df: DataFrame, value: str) -> Column:
     return F.col(value)
 
 
-def inspect_payloads(payloads: DataFrame, value: str = "value") -> DataFrame:
+def inspect_payloads(
+    payloads: DataFrame, value: str = "value", *, checks: bool = True, keep_value: bool = True
+) -> DataFrame:
     """Add the typed event fields, ``event_time`` and validity flags to each payload row.
 
     Added columns: the eight event fields (null where missing or mistyped),
-    ``event_time``, ``is_utf8``, ``is_object``, ``timestamp_ok``,
-    ``duration_ok``, ``nr_words_ok``, ``is_delivered`` and ``fields_typed``
-    (every present text field is a string and nr_words, if present, an integer).
+    ``is_utf8``, ``is_object`` and, with ``checks``, ``event_time``,
+    ``timestamp_ok``, ``duration_ok``, ``nr_words_ok``, ``is_delivered`` and
+    ``fields_typed`` (every present text field is a string and nr_words, if
+    present, an integer).  ``keep_value=False`` drops the payload itself.
     """
-    staged = payloads.withColumn(_TEXT, _as_text(payloads, value))
-    staged = staged.withColumn(_UTF8, is_utf8(F.col(_TEXT)))
-    staged = staged.withColumn(_OBJ, F.when(F.col(_UTF8), parse_object(F.col(_TEXT))))
+    text = _as_text(payloads, value)
+    staged = payloads.select(*payloads.columns, is_utf8(text).alias(_UTF8))
+    staged = staged.select(*staged.columns, F.when(F.col(_UTF8), parse_object(text)).alias(_OBJ))
     obj = F.col(_OBJ)
     fields = [json_string(obj, name).alias(name) for name in TEXT_FIELDS]
     fields += [json_integer(obj, name).alias(name) for name in INTEGER_FIELDS]
@@ -71,24 +73,30 @@ def inspect_payloads(payloads: DataFrame, value: str = "value") -> DataFrame:
     for name in TEXT_FIELDS:
         typed_ok = typed_ok & (is_absent_or_null(obj, name) | is_json_string(obj, name))
     typed_ok = typed_ok & (is_absent_or_null(obj, "nr_words") | is_json_integer(obj, "nr_words"))
-    keep = [c for c in payloads.columns if c not in EVENT_FIELDS]
-    inspected = staged.select(
-        *keep,
-        _UTF8,
-        _OBJ,
-        *fields,
-        typed_ok.alias("fields_typed"),
-    )
-    return (
-        inspected.withColumn("is_utf8", F.col(_UTF8))
-        .withColumn("is_object", F.col(_OBJ).isNotNull())
-        .withColumn("event_time", parse_event_time(F.col("timestamp")))
+    keep = [c for c in payloads.columns if c not in EVENT_FIELDS and (keep_value or c != value)]
+    flags = [typed_ok.alias("fields_typed")] if checks else []
+    typed = staged.select(*keep, F.col(_UTF8).alias("is_utf8"), obj.isNotNull().alias("is_object"), *fields, *flags)
+    if not checks:
+        return _computed_once(typed)
+    flagged = (
+        typed.withColumn("event_time", parse_event_time(F.col("timestamp")))
         .withColumn("timestamp_ok", F.col("event_time").isNotNull())
         .withColumn("duration_ok", F.col("duration").isNotNull())
         .withColumn("nr_words_ok", F.col("nr_words").isNotNull())
         .withColumn("is_delivered", F.coalesce(F.col("event_name") == F.lit(DELIVERED), F.lit(False)))
-        .drop(_UTF8, _OBJ)
     )
+    return _computed_once(flagged)
+
+
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a one-row generator, so later filters are evaluated on its
+    output instead of being pushed below it.
+
+    Predicate pushdown would otherwise copy the JSON parse and field reads
+    into a Filter under the projection that computes them, doing the most
+    expensive work of the scan twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def first_failure(job: str | None = None) -> Column:
@@ -148,7 +156,7 @@ def decode_events(payloads: DataFrame, value: str = "value") -> DataFrame:
     as is.  Columns besides ``value`` (broker id, publish time) are copied.
     """
     passthrough = [c for c in payloads.columns if c not in EVENT_FIELDS and c != value]
-    inspected = inspect_payloads(payloads, value)
+    inspected = inspect_payloads(payloads, value, checks=False, keep_value=False)
     return inspected.where(F.col("is_object")).select(*passthrough, *EVENT_FIELDS)
 
 
@@ -159,7 +167,7 @@ def strict_scan(lines: DataFrame, value: str = "value") -> DataFrame:
     an integer duration, an integer or absent nr_words and string or absent
     text fields.  Other lines give no row.
     """
-    inspected = inspect_payloads(lines, value)
+    inspected = inspect_payloads(lines, value, keep_value=False)
     valid = (
         F.col("is_object") & F.col("timestamp_ok") & F.col("duration_ok") & F.col("fields_typed")
     )
@@ -174,7 +182,7 @@ def payload_problems(payloads: DataFrame, value: str = "value") -> DataFrame:
     de-duplication shuffle runs after the filter, on failing rows only;
     redelivered copies share id and bytes, so any copy stands for all.
     """
-    inspected = inspect_payloads(payloads, value)
+    inspected = inspect_payloads(payloads, value, keep_value=False)
     flagged = inspected.select(
         "message_id",
         "publish_time",

@@ -15,6 +15,7 @@ there and stops, ``{"processingTime": "1 minute"}`` runs continuously.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Mapping
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,33 @@ from window_metrics.streaming.windows import stream_window_aggregate
 
 DRAIN = {"availableNow": True}
 
+# State store keeping window state in RocksDB (off-heap, spilled to local disk,
+# checkpointed incrementally) instead of on the JVM heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _state_store(spark, provider: str | None):
+    """Start queries inside this block with ``provider`` as state store.
+
+    A query fixes its state store when it first starts (later runs on the same
+    checkpoint keep it), so the session setting is only changed while
+    starting and then put back.
+    """
+    if provider is None:
+        yield
+        return
+    previous = spark.conf.get(_STATE_PROVIDER, None)
+    spark.conf.set(_STATE_PROVIDER, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_PROVIDER)
+        else:
+            spark.conf.set(_STATE_PROVIDER, previous)
+
 
 def _client_rows(kept: DataFrame) -> DataFrame:
     """Delivered rows with checked event time, words, duration and speed."""
@@ -144,9 +172,15 @@ def start_rows_job(
     *,
     trigger: Mapping[str, object] = DRAIN,
     sink_format: str = "parquet",
+    state_store: str | None = None,
 ) -> StreamingQuery:
-    """Append a result stream to a table folder, checkpointed for exactly-once restarts."""
-    return message_sink(rows, checkpoint, path=sink, sink_format=sink_format).trigger(**trigger).start()
+    """Append a result stream to a table folder, checkpointed for exactly-once restarts.
+
+    ``state_store`` names a state store provider class for this query, such
+    as :data:`ROCKSDB_STATE` for jobs whose open windows outgrow the heap.
+    """
+    with _state_store(rows.sparkSession, state_store):
+        return message_sink(rows, checkpoint, path=sink, sink_format=sink_format).trigger(**trigger).start()
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
