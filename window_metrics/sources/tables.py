@@ -25,4 +25,18 @@ def stream_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; columns are pruned and filters pushed at scan time."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_small_input(spark.read.parquet(table_path(folder, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large table is split by the file reader into many partitions and is
+    returned unchanged.  A small file with a single row group is read by one
+    task, which would then also do all the parsing; a round-robin exchange
+    right after the (pruned and filtered) scan lets every core share it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
