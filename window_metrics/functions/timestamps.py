@@ -21,7 +21,6 @@ EVENT_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}$"
 EVENT_TIME_PATTERN = "yyyy-M-d H:m:s.SSSSSSX"
 
 
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -54,8 +53,3 @@ def window_label(end_second: Column) -> Column:
     Computed on ``TIMESTAMP_NTZ`` so that no session time zone is applied.
     """
     return F.timestamp_add("SECOND", end_second, _epoch_ntz()).cast("string")
-
-
-def second_to_timestamp(second: Column) -> Column:
-    """The instant ``second`` seconds after the epoch."""
-    return F.timestamp_seconds(second)

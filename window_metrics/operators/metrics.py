@@ -36,9 +36,6 @@ from window_metrics.operators.windows import (
 )
 from window_metrics.schema import CLIENT_METRICS_COLUMNS
 
-DEFAULT_SHAPE = WindowShape(600, 60)
-
-
 def _shape(size: int, period: int) -> WindowShape:
     return WindowShape(int(size), int(period))
 

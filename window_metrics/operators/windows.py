@@ -54,10 +54,6 @@ class WindowShape:
         """Width of the largest panes that never straddle a window edge."""
         return math.gcd(self.size, self.period)
 
-    @property
-    def windows_per_event(self) -> float:
-        return self.size / self.period
-
     @property
     def has_gaps(self) -> bool:
         return self.size < self.period

@@ -64,6 +64,3 @@ CLIENT_METRICS_SCHEMA = StructType(
         StructField("date", StringType()),
     ]
 )
-
-# Columns every quarantine table carries next to the offending payload.
-QUARANTINE_COLUMNS = ("value", "reason")
