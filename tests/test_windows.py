@@ -196,3 +196,20 @@ def test_chronological_orders_by_date_then_client_nulls_last(spark):
         ("b", "2026-03-02 00:01:00"),
         (None, "2026-03-02 00:01:00"),
     ]
+
+
+def test_checks_hold_when_only_rows_are_counted(spark, data_dir):
+    from window_metrics.plans import batch
+
+    df = events_frame(
+        spark,
+        [("2026-03-02 10:00:00.0", "a", "translation_delivered", 5, 5), ("2026-03-02 10:00:00.0", "a", "translation_delivered", None, 5)],
+    )
+    for query in (lambda: m.client_metrics(df), lambda: m.window_totals(df, 30, 60), lambda: m.client_metrics(df, 21600, 60)):
+        with pytest.raises(PySparkException):
+            query().count()
+    bad_time = events_frame(spark, [("2026-03-02 10:00:00", "a", "translation_failed", None, 0)])
+    with pytest.raises(PySparkException):
+        m.moving_average(bad_time).count()
+    with pytest.raises(PySparkException):
+        batch.translation_speed(spark, f"{data_dir}/odd").count()

@@ -18,13 +18,8 @@ from pyspark.sql import functions as F
 
 from window_metrics.functions.numbers import round_hundredths
 from window_metrics.functions.timestamps import window_label
-from window_metrics.operators.events import (
-    checked_column,
-    delivered,
-    with_checked_speed,
-    with_event_second,
-    with_event_time,
-)
+from window_metrics.functions.numbers import translation_speed
+from window_metrics.operators.events import checked_deliveries, checked_event_times, with_event_second
 from window_metrics.operators.windows import (
     WINDOW_END,
     WindowShape,
@@ -42,15 +37,13 @@ def _shape(size: int, period: int) -> WindowShape:
 
 def timed_events(events: DataFrame) -> DataFrame:
     """Events with a checked ``event_time`` and its epoch ``event_second``."""
-    return with_event_second(with_event_time(events, strict=True))
+    return with_event_second(checked_event_times(events))
 
 
 def moving_totals(events: DataFrame, size: int = 600, period: int = 60, *, plan: str = "panes") -> DataFrame:
     """Per window: ``date`` (window end), ``nr_events`` and ``total_duration`` over all events."""
     shape = _shape(size, period)
-    prepared = timed_events(events).select(
-        "event_second", checked_column("duration", "event without duration").alias("duration")
-    )
+    prepared = timed_events(events).select("event_second", "duration")
     totals = aggregate_windows(
         prepared,
         [],
@@ -73,14 +66,13 @@ def moving_average(events: DataFrame, size: int = 600, period: int = 60, *, plan
 
 def prepared_deliveries(events: DataFrame) -> DataFrame:
     """Delivered events with checked event second, word count, duration and speed."""
-    kept = timed_events(delivered(events))
-    kept = with_checked_speed(kept)
+    kept = with_event_second(checked_deliveries(events))
     return kept.select(
         "client_name",
         "event_second",
-        checked_column("nr_words", "delivered event without nr_words").alias("nr_words"),
+        "nr_words",
         "duration",
-        "speed",
+        translation_speed(F.col("nr_words"), F.col("duration")).alias("speed"),
     )
 
 

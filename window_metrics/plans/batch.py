@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from window_metrics.functions.numbers import translation_speed as speed_of
+from window_metrics.functions.timestamps import parse_event_time
 from window_metrics.operators import metrics as m
-from window_metrics.operators.events import delivered, with_checked_speed, with_event_time
+from window_metrics.operators.events import assert_rows, delivered
 from window_metrics.sources.tables import TRANSLATION_EVENTS, read_table
 
 
@@ -20,9 +24,10 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's timestamp text and its parsed UTC instant; an invalid one fails the query."""
-    return with_event_time(events(spark, folder).select("translation_id", "timestamp")).select(
-        "translation_id", "timestamp", "event_time"
-    )
+    rows = events(spark, folder).select("translation_id", "timestamp")
+    parsed = parse_event_time(F.col("timestamp"))
+    checked = assert_rows(rows, F.when(parsed.isNull(), F.lit("invalid event time")))
+    return checked.select("translation_id", "timestamp", parsed.alias("event_time"))
 
 
 def delivered_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +38,9 @@ def delivered_events(spark: SparkSession, folder: str) -> DataFrame:
 def translation_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Words per second of each delivered translation, unrounded."""
     kept = delivered(events(spark, folder)).select("translation_id", "client_name", "nr_words", "duration")
-    return with_checked_speed(kept).select("translation_id", "client_name", "nr_words", "duration", "speed")
+    speed = speed_of(F.col("nr_words"), F.col("duration"))
+    checked = assert_rows(kept, F.when(speed.isNull(), F.lit("delivered event needs nr_words and a nonzero duration")))
+    return checked.select("translation_id", "client_name", "nr_words", "duration", speed.alias("speed"))
 
 
 def window_assignment(spark: SparkSession, folder: str) -> DataFrame:

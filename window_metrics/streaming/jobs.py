@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from window_metrics.functions.timestamps import window_label
-from window_metrics.operators.events import checked_column, delivered, with_checked_speed, with_event_time
+from window_metrics.functions.numbers import translation_speed
+from window_metrics.operators.events import checked_deliveries
 from window_metrics.operators.metrics import client_metrics_from_totals
 from window_metrics.operators.payloads import CLIENT_METRICS, MOVING_AVERAGE, split_for_job
 from window_metrics.operators.windows import WINDOW_END, count_rows, least, total
@@ -62,14 +63,13 @@ def _state_store(spark, provider: str | None):
 
 
 def _client_rows(kept: DataFrame) -> DataFrame:
-    """Delivered rows with checked event time, words, duration and speed."""
-    checked = with_checked_speed(kept)
-    return checked.select(
+    """Delivered rows with event time, words, duration and speed."""
+    return kept.select(
         "client_name",
         "event_time",
-        checked_column("nr_words", "delivered event without nr_words").alias("nr_words"),
+        "nr_words",
         "duration",
-        "speed",
+        translation_speed(F.col("nr_words"), F.col("duration")).alias("speed"),
     )
 
 
@@ -92,7 +92,7 @@ def _client_metrics(kept: DataFrame, size: int, period: int, delay_seconds: int)
 
 
 def _moving_average(valid: DataFrame, size: int, period: int, delay_seconds: int) -> DataFrame:
-    rows = valid.select("event_time", checked_column("duration").alias("duration"))
+    rows = valid.select("event_time", "duration")
     totals = stream_window_aggregate(
         rows, [], [count_rows("nr_events"), total("total_duration", "duration")], size, period, delay_seconds
     )
@@ -129,8 +129,7 @@ def client_metrics_from_events(
 
     As in the batch metrics, an invalid delivered row fails the query.
     """
-    kept = with_event_time(delivered(events), strict=True)
-    return _client_metrics(kept, size, period, delay_seconds)
+    return _client_metrics(checked_deliveries(events), size, period, delay_seconds)
 
 
 def start_message_job(

@@ -76,11 +76,7 @@ def stream_window_aggregate(
     elif shape.has_gaps:
         timed = events.withWatermark(time, _seconds(delay))
         in_window = F.pmod(epoch_second(F.col(time)), F.lit(shape.period)) < F.lit(shape.size)
-        # Reading each measure input forces its checks on rows that fall in a gap.
-        touched = F.lit(False)
-        for name in inputs:
-            touched = touched | F.col(name).isNull()
-        timed = timed.where(in_window | touched)
+        timed = timed.where(in_window)
         window = F.window(time, _seconds(shape.period), _seconds(shape.period), _seconds(shape.size))
     else:
         timed = events.withWatermark(time, _seconds(delay))
