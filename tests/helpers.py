@@ -1,4 +1,4 @@
-"""Small builders and plain-Python reference computations used by the tests."""
+"""Small builders and plain-Python computations of the expected results, used by the tests."""
 
 from __future__ import annotations
 

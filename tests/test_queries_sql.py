@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from window_metrics.plans import batch, sweep
-from window_metrics.plans.reference_sql import reference_sql
+from window_metrics.plans.statements import statement_sql
 
 # Queries that check delivered rows; the odd table has delivered rows without a word count.
 CHECKS_DELIVERED = {"client_metrics", "window_totals", "translation_speed", "client_metrics_sweep"}
@@ -47,7 +47,7 @@ def test_query_matches_sql(spark, data_dir, scale, query, sql, size, period):
             query(spark, folder).collect()
         return
     got = Counter(tuple(r) for r in query(spark, folder).collect())
-    expected = Counter(_duckdb(folder).execute(reference_sql(sql, size, period)).fetchall())
+    expected = Counter(_duckdb(folder).execute(statement_sql(sql, size, period)).fetchall())
     assert sum(got.values()) == sum(expected.values())
     assert got == expected
 

@@ -108,3 +108,25 @@ def test_file_jobs_quarantine_bad_lines_and_write_json_lines(spark):
     kept += [json.loads(b) for b in bad if payload_reason(b, "moving_average") is None]
     written = spark.read.schema("date string, average_delivery_time double").json(f"{run}/ma/out")
     assert Counter(tuple(r) for r in written.collect()) == moving_average_rows(kept)
+
+
+def test_ordered_report_from_files_sorts_by_date_then_client(spark):
+    run = fresh_folder(spark, "report-files")
+    # Made-up published metrics, out of order, one with a null client.
+    rows = [
+        {"client_name": "b", "nr_events": 1, "total_nr_words": 3, "slowest_translation": 0.5, "average_delivery_time": 6.0, "date": "2026-03-02 10:01:00"},
+        {"client_name": None, "nr_events": 2, "total_nr_words": 4, "slowest_translation": 1.0, "average_delivery_time": 2.0, "date": "2026-03-02 10:00:00"},
+        {"client_name": "a", "nr_events": 1, "total_nr_words": 3, "slowest_translation": 0.5, "average_delivery_time": 6.0, "date": "2026-03-02 10:01:00"},
+        {"client_name": "Z", "nr_events": 1, "total_nr_words": 3, "slowest_translation": 0.5, "average_delivery_time": 6.0, "date": "2026-03-02 10:00:00"},
+    ]
+    folder = run.removeprefix("file:")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "metrics.jsonl"), "w") as out:
+        out.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    got = [(r.date, r.client_name) for r in jobs.ordered_report_files(spark, run).collect()]
+    assert got == [
+        ("2026-03-02 10:00:00", "Z"),
+        ("2026-03-02 10:00:00", None),
+        ("2026-03-02 10:01:00", "a"),
+        ("2026-03-02 10:01:00", "b"),
+    ]

@@ -94,6 +94,12 @@ def client_metrics_job_files(spark: SparkSession, source: str, output: str, quar
     run_client_metrics_job(read_lines(spark, source), output, quarantine, **kwargs)
 
 
+def ordered_report_files(spark: SparkSession, source: str) -> DataFrame:
+    """Published per-client metrics read from JSON Lines at ``source``, in time order of
+    window end, then client name (nulls last); a distributed sort, never a collect."""
+    return m.chronological(read_client_metrics(spark, source), ("client_name",))
+
+
 def moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the moving-average job on the event message table and read its output back."""
     run_folder = fresh_folder(spark, "moving-average-job")

@@ -12,7 +12,7 @@ import string
 from importlib import resources
 
 
-def reference_sql(name: str, size: int = 600, period: int = 60) -> str:
+def statement_sql(name: str, size: int = 600, period: int = 60) -> str:
     """The SQL text of ``<name>.sql`` with the window shape filled in."""
     text = resources.files("window_metrics.plans").joinpath(f"{name}.sql").read_text()
     return string.Template(text).substitute(size=size, period=period, fanout=math.ceil(size / period))
