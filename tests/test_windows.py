@@ -213,3 +213,22 @@ def test_checks_hold_when_only_rows_are_counted(spark, data_dir):
         m.moving_average(bad_time).count()
     with pytest.raises(PySparkException):
         batch.translation_speed(spark, f"{data_dir}/odd").count()
+
+
+def test_chronological_splits_large_groups_of_equal_rows(spark):
+    # One made-up row repeated many times next to a few others.
+    rows = [("a", "2026-03-02 00:01:00")] * 3000 + [("b", "2026-03-02 00:00:00"), (None, "2026-03-02 00:02:00")]
+    df = spark.createDataFrame(rows, "client_name string, date string").repartition(4)
+    ordered = m.chronological(df, ("client_name",), split_ties=True)
+    assert ordered.columns == ["client_name", "date"]
+    got = [tuple(r) for r in ordered.collect()]
+    assert got == [("b", "2026-03-02 00:00:00")] + [("a", "2026-03-02 00:01:00")] * 3000 + [(None, "2026-03-02 00:02:00")]
+    # Small outputs are merged into one partition by adaptive execution; turn
+    # that off to see how the range partitioning splits the equal rows.
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = ordered.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert max(sizes) < 3000

@@ -151,10 +151,19 @@ def window_assignment(events: DataFrame, size: int = 600, period: int = 60) -> D
     )
 
 
-def chronological(metrics: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def chronological(metrics: DataFrame, keys: tuple[str, ...] = (), *, split_ties: bool = False) -> DataFrame:
     """Rows ordered by window end, then by ``keys`` ascending with nulls last.
 
     The label text sorts in time order; strings compare by code point.  The
-    sort is a range-partitioned distributed sort, not a collect.
+    sort is a range-partitioned distributed sort, not a collect.  With
+    ``split_ties``, rows equal in every key (such as redelivered copies of one
+    message) are told apart by a row id, so range partitioning can split even
+    a very large group of equal rows across tasks; their relative order is
+    otherwise free.
     """
-    return metrics.orderBy(F.col("date").asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
+    order = [F.col("date").asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys]]
+    if not split_ties:
+        return metrics.orderBy(*order)
+    columns = metrics.columns
+    with_id = metrics.withColumn("_row_id", F.monotonically_increasing_id())
+    return with_id.orderBy(*order, F.col("_row_id")).select(*columns)

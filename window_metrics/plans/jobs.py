@@ -97,7 +97,7 @@ def client_metrics_job_files(spark: SparkSession, source: str, output: str, quar
 def ordered_report_files(spark: SparkSession, source: str) -> DataFrame:
     """Published per-client metrics read from JSON Lines at ``source``, in time order of
     window end, then client name (nulls last); a distributed sort, never a collect."""
-    return m.chronological(read_client_metrics(spark, source), ("client_name",))
+    return m.chronological(read_client_metrics(spark, source), ("client_name",), split_ties=True)
 
 
 def moving_average_job(spark: SparkSession, folder: str) -> DataFrame:

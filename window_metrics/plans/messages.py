@@ -39,4 +39,4 @@ def metrics_scan(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_report(spark: SparkSession, folder: str) -> DataFrame:
     """Published metrics in time order of window end, then client name (nulls last)."""
     rows = decode_metric_messages(read_table(spark, folder, METRIC_PAYLOADS)).select(*CLIENT_METRICS_COLUMNS)
-    return m.chronological(rows, ("client_name",))
+    return m.chronological(rows, ("client_name",), split_ties=True)
