@@ -228,7 +228,7 @@ def test_chronological_splits_large_groups_of_equal_rows(spark):
     previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sizes = ordered.rdd.glom().map(len).collect()
+        sizes = m.chronological(df, ("client_name",), split_ties=True).rdd.glom().map(len).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     assert max(sizes) < 3000
