@@ -1,16 +1,21 @@
 """Streaming jobs: event messages in, window metrics out as windows close.
 
-A job is two append-mode queries on the same source, each with its own
-checkpoint under one job checkpoint folder:
-
-* ``metrics``: valid rows -> watermark -> window aggregation -> sink.  Window
-  state and source progress live in the checkpoint, so a restart resumes
-  where the last run committed, and windows closed before the stop ignore
-  rows that arrive after it.
-* ``quarantine``: invalid messages with the reason, for inspection.
+A message job is three append-mode queries, each with its own checkpoint
+under one job checkpoint folder:
+
+* ``decode``: messages -> one JSON parse -> typed rows with the reason each
+  message fails the job (null when it passes) -> a staging table.  Every
+  message is parsed exactly once; the staging table is a file sink, so each
+  micro-batch lands exactly once.
+* ``metrics``: valid staged rows -> watermark -> window aggregation -> sink.
+  Window state and source progress live in the checkpoint, so a restart
+  resumes where the last run committed, and windows closed before the stop
+  ignore rows that arrive after it.
+* ``quarantine``: staged rows that fail, with the reason, for inspection.
 
 Triggers are the caller's choice: ``{"availableNow": True}`` drains what is
-there and stops, ``{"processingTime": "1 minute"}`` runs continuously.
+there and stops (the stages then run one after the other),
+``{"processingTime": "1 minute"}`` runs continuously.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ from window_metrics.functions.timestamps import window_label
 from window_metrics.functions.numbers import translation_speed
 from window_metrics.operators.events import checked_deliveries
 from window_metrics.operators.metrics import client_metrics_from_totals
-from window_metrics.operators.payloads import CLIENT_METRICS, MOVING_AVERAGE, split_for_job
+from window_metrics.operators.payloads import CLIENT_METRICS, MOVING_AVERAGE, first_failure, inspect_payloads
+from window_metrics.schema import EVENT_FIELDS
 from window_metrics.operators.windows import WINDOW_END, count_rows, least, total
 from window_metrics.schema import CLIENT_METRICS_COLUMNS
 from window_metrics.sources.messages import encode_messages, message_sink
@@ -102,24 +108,68 @@ def _moving_average(valid: DataFrame, size: int, period: int, delay_seconds: int
     )
 
 
-def client_metrics_from_messages(
-    messages: DataFrame, size: int = 600, period: int = 60, delay_seconds: int = 0, value: str = "value"
-) -> tuple[DataFrame, DataFrame]:
-    """(metrics stream, quarantine stream) of per-client metrics over an event-message stream.
+def staged_messages(messages: DataFrame, job: str, value: str = "value") -> DataFrame:
+    """Every message once, typed, with ``event_time`` and the ``reason`` it fails ``job``.
 
-    Invalid messages are quarantined rather than failing the stream; a
-    redelivered message counts each time it arrives.
+    The payload bytes are kept only for failing messages, which go to
+    quarantine; passing ones are carried as typed columns.
     """
-    valid, quarantine = split_for_job(messages, CLIENT_METRICS, value)
-    return _client_metrics(valid, size, period, delay_seconds), quarantine
+    passthrough = [c for c in messages.columns if c not in EVENT_FIELDS and c != value]
+    inspected = inspect_payloads(messages, value).withColumn("reason", first_failure(job))
+    bad = F.col("reason").isNotNull()
+    return inspected.select(
+        *passthrough,
+        F.when(bad, F.col(value)).alias(value),
+        "reason",
+        "is_delivered",
+        *EVENT_FIELDS,
+        "event_time",
+    )
 
 
-def moving_average_from_messages(
-    messages: DataFrame, size: int = 600, period: int = 60, delay_seconds: int = 0, value: str = "value"
-) -> tuple[DataFrame, DataFrame]:
-    """(metrics stream, quarantine stream) of the moving average over an event-message stream."""
-    valid, quarantine = split_for_job(messages, MOVING_AVERAGE, value)
-    return _moving_average(valid, size, period, delay_seconds), quarantine
+def run_message_job(
+    messages: DataFrame,
+    job: str,
+    folder: str,
+    *,
+    size: int = 600,
+    period: int = 60,
+    delay_seconds: int = 0,
+    trigger: Mapping[str, object] = DRAIN,
+    value: str = "value",
+) -> list[StreamingQuery]:
+    """Run the ``client_metrics`` or ``moving_average`` job on a message stream.
+
+    Writes under ``folder``: ``staging`` (typed messages), ``output``
+    (client metrics as JSON messages in a ``value`` column, or moving-average
+    rows), ``quarantine`` (failing messages and reason) and ``checkpoint``.
+    With a drain trigger the three stages run in turn and have finished on
+    return; otherwise the running queries are returned.
+    """
+    if job not in (CLIENT_METRICS, MOVING_AVERAGE):
+        raise ValueError(f"unknown job {job!r}")
+    spark = messages.sparkSession
+    staged = staged_messages(messages, job, value)
+    staging = f"{folder}/staging"
+    draining = dict(trigger) == DRAIN
+    decode = start_rows_job(staged, staging, f"{folder}/checkpoint/decode", trigger=trigger)
+    if draining:
+        await_all([decode])
+    rows = spark.readStream.schema(staged.schema).parquet(staging)
+    passthrough = [c for c in messages.columns if c not in EVENT_FIELDS and c != value]
+    quarantine = rows.where(F.col("reason").isNotNull()).select(*passthrough, value, "reason")
+    valid = rows.where(F.col("reason").isNull())
+    if job == CLIENT_METRICS:
+        results = encode_messages(_client_metrics(valid.where(F.col("is_delivered")), size, period, delay_seconds))
+    else:
+        results = _moving_average(valid, size, period, delay_seconds)
+    downstream = [
+        start_rows_job(results, f"{folder}/output", f"{folder}/checkpoint/metrics", trigger=trigger),
+        start_rows_job(quarantine, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", trigger=trigger),
+    ]
+    if draining:
+        await_all(downstream)
+    return [decode, *downstream]
 
 
 def client_metrics_from_events(
@@ -132,38 +182,6 @@ def client_metrics_from_events(
     return _client_metrics(checked_deliveries(events), size, period, delay_seconds)
 
 
-def start_message_job(
-    metrics: DataFrame,
-    quarantine: DataFrame,
-    sink: str,
-    quarantine_sink: str,
-    checkpoint: str,
-    *,
-    encode: bool,
-    trigger: Mapping[str, object] = DRAIN,
-    sink_format: str = "parquet",
-    sink_options: Mapping[str, str] | None = None,
-) -> list[StreamingQuery]:
-    """Start the metrics and quarantine queries of a job.
-
-    With ``encode`` each result row is published as one JSON message in a
-    ``value`` column (the shape a broker sink takes); otherwise rows are
-    appended as they are.
-    """
-    out = encode_messages(metrics, CLIENT_METRICS_COLUMNS) if encode else metrics
-    metrics_query = (
-        message_sink(out, f"{checkpoint}/metrics", path=sink, sink_format=sink_format, **dict(sink_options or {}))
-        .trigger(**trigger)
-        .start()
-    )
-    quarantine_query = (
-        message_sink(quarantine, f"{checkpoint}/quarantine", path=quarantine_sink, sink_format="parquet")
-        .trigger(**trigger)
-        .start()
-    )
-    return [metrics_query, quarantine_query]
-
-
 def start_rows_job(
     rows: DataFrame,
     sink: str,
