@@ -232,3 +232,20 @@ def test_chronological_splits_large_groups_of_equal_rows(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     assert max(sizes) < 3000
+
+
+def test_results_and_failures_do_not_depend_on_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    df = events_frame(spark, _mixed_rows())
+    expected = Counter(tuple(r) for r in m.client_metrics(df).collect())
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert Counter(tuple(r) for r in m.client_metrics(events_frame(spark, _mixed_rows())).collect()) == expected
+        bad = events_frame(spark, [("2026-02-30 10:00:00.0", "a", "translation_delivered", 1, 1)])
+        with pytest.raises(PySparkException):
+            m.client_metrics(bad).collect()
+        zero = events_frame(spark, [("2026-03-02 10:00:00.0", "a", "translation_delivered", 1, 0)])
+        with pytest.raises(PySparkException):
+            m.client_metrics(zero).count()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
