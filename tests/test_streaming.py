@@ -119,3 +119,19 @@ def test_moving_average_stream_counts_every_status(spark):
     _land(spark, folder, "all", rows)
     got = {r.date: r.average_delivery_time for r in run_moving_average_stream(spark, f"{folder}/landing/*", folder).collect()}
     assert got == {f"2026-03-02 18:{m:02d}:00": 5.0 for m in range(1, 11)}
+
+
+def test_metrics_landing_restart_neither_loses_nor_repeats(spark, data_dir):
+    from window_metrics.plans.streams import run_metrics_landing
+
+    folder = fresh_folder(spark, "landing-restart")
+    source = f"{folder}/in/*"
+    table = spark.read.parquet(f"{data_dir}/sf0.001/metric_payloads.parquet")
+    first, second = table.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{folder}/in/part-1")
+    assert run_metrics_landing(spark, source, folder).count() == first.count()
+    assert run_metrics_landing(spark, source, folder).count() == first.count()
+    second.write.parquet(f"{folder}/in/part-2")
+    landed = run_metrics_landing(spark, source, folder)
+    assert landed.count() == table.count()
+    assert Counter(r.message_id for r in landed.collect()) == Counter(r.message_id for r in table.collect())
