@@ -44,28 +44,29 @@ DRAIN = {"availableNow": True}
 # checkpointed incrementally) instead of on the JVM heap.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _state_store(spark, provider: str | None):
-    """Start queries inside this block with ``provider`` as state store.
+def _starting_with(spark, settings: dict[str, str | None]):
+    """Start queries inside this block with ``settings`` applied to the session.
 
-    A query fixes its state store when it first starts (later runs on the same
-    checkpoint keep it), so the session setting is only changed while
-    starting and then put back.
+    A streaming query fixes its state store and number of state partitions
+    when it first starts (later runs on the same checkpoint keep them), so
+    the session settings are only changed while starting and then put back.
     """
-    if provider is None:
-        yield
-        return
-    previous = spark.conf.get(_STATE_PROVIDER, None)
-    spark.conf.set(_STATE_PROVIDER, provider)
+    settings = {k: v for k, v in settings.items() if v is not None}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_STATE_PROVIDER)
-        else:
-            spark.conf.set(_STATE_PROVIDER, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _client_rows(kept: DataFrame) -> DataFrame:
@@ -137,6 +138,7 @@ def run_message_job(
     delay_seconds: int = 0,
     trigger: Mapping[str, object] = DRAIN,
     value: str = "value",
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Run the ``client_metrics`` or ``moving_average`` job on a message stream.
 
@@ -144,7 +146,9 @@ def run_message_job(
     (client metrics as JSON messages in a ``value`` column, or moving-average
     rows), ``quarantine`` (failing messages and reason) and ``checkpoint``.
     With a drain trigger the three stages run in turn and have finished on
-    return; otherwise the running queries are returned.
+    return; otherwise the running queries are returned.  ``state_partitions``
+    sets how many partitions hold the window state (default: the session's
+    shuffle partitions).
     """
     if job not in (CLIENT_METRICS, MOVING_AVERAGE):
         raise ValueError(f"unknown job {job!r}")
@@ -164,7 +168,13 @@ def run_message_job(
     else:
         results = _moving_average(valid, size, period, delay_seconds)
     downstream = [
-        start_rows_job(results, f"{folder}/output", f"{folder}/checkpoint/metrics", trigger=trigger),
+        start_rows_job(
+            results,
+            f"{folder}/output",
+            f"{folder}/checkpoint/metrics",
+            trigger=trigger,
+            state_partitions=state_partitions,
+        ),
         start_rows_job(quarantine, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", trigger=trigger),
     ]
     if draining:
@@ -190,13 +200,20 @@ def start_rows_job(
     trigger: Mapping[str, object] = DRAIN,
     sink_format: str = "parquet",
     state_store: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a result stream to a table folder, checkpointed for exactly-once restarts.
 
     ``state_store`` names a state store provider class for this query, such
-    as :data:`ROCKSDB_STATE` for jobs whose open windows outgrow the heap.
+    as :data:`ROCKSDB_STATE` for jobs whose open windows outgrow the heap;
+    ``state_partitions`` sets how many partitions hold its window state.
+    Both default to the session's settings.
     """
-    with _state_store(rows.sparkSession, state_store):
+    settings = {
+        _STATE_PROVIDER: state_store,
+        _STATE_PARTITIONS: str(int(state_partitions)) if state_partitions else None,
+    }
+    with _starting_with(rows.sparkSession, settings):
         return message_sink(rows, checkpoint, path=sink, sink_format=sink_format).trigger(**trigger).start()
 
 
