@@ -7,9 +7,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
-from window_metrics.operators import metrics as m
 from window_metrics.plans import jobs
 from window_metrics.plans.sweep import client_metrics_for_settings, moving_average_for_settings
 from window_metrics.plans.workspace import fresh_folder
