@@ -55,3 +55,19 @@ def test_payload_is_parsed_once(spark, data_dir):
     payloads = read_table(spark, f"{data_dir}/sf0.001", EVENT_PAYLOADS)
     for df in (decode_events(payloads), split_for_job(payloads, CLIENT_METRICS)[0]):
         assert _formatted(df).count("parseJson") == 1
+
+
+def test_stream_aggregation_combines_before_the_shuffle_and_keeps_only_aggregates(spark, data_dir):
+    from window_metrics.schema import EVENT_SCHEMA
+    from window_metrics.sources.messages import read_message_stream
+    from window_metrics.sources.tables import TRANSLATION_EVENTS, stream_path
+    from window_metrics.streaming.jobs import client_metrics_from_events
+
+    events = read_message_stream(spark, stream_path(f"{data_dir}/sf0.001", TRANSLATION_EVENTS), schema=EVENT_SCHEMA)
+    for size, period in [(600, 60), (30, 60), (90, 60)]:
+        plan = _plan(client_metrics_from_events(events, size, period))
+        assert "EvalPython" not in plan
+        lines = plan.splitlines()
+        exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert "partial_" in lines[exchange + 1]
+        assert "StateStoreSave" in plan and "EventTimeWatermark" in plan
