@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from window_metrics.llm import licenses, packing, quality, sharding, simhash, token_counts
+from window_metrics.llm import decontamination, licenses, packing, quality, repeats, sharding, simhash, token_counts, warc
 from window_metrics.llm.common import load
+from window_metrics.plans.workspace import fresh_folder
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 512
@@ -49,3 +50,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict for every document."""
     return quality.quality(load(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the WARC archives written for it."""
+    archives = fresh_folder(spark, "archives")
+    index = warc.write_archives(load(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited ones included."""
+    return decontamination.contaminated(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that the corpus holds twice."""
+    cleaned = repeats.without_repeats(load(spark, folder, "documents"), 200)
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
