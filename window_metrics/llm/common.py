@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from window_metrics.plans.workspace import fresh_folder
 from window_metrics.sources.tables import table_path
 
+#: What tells documents apart: an id may be null or repeated with another text.
+DOCUMENT = ["_id", "_hash"]
+SAME_DOCUMENT = "_id <=> _of and _hash = _of_hash"
+
 #: Rows that one bucket of a global ranking aims at, and the most buckets it uses.
 BUCKET_ROWS = 1_000
 MOST_BUCKETS = 100_000
@@ -37,6 +41,16 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``text`` as UTF-8 bytes with the columns of DOCUMENT."""
+    return docs.select(F.col(id_column).alias("_id"), utf8(text_column).alias("text")).withColumn("_hash", F.xxhash64("text"))
+
+
+def other(rows: DataFrame) -> DataFrame:
+    """The same rows with their DOCUMENT columns renamed, to join by SAME_DOCUMENT."""
+    return rows.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"})
+
+
 def measured(docs: DataFrame, measure: Callable[[bytes], tuple], schema: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id and the fields of ``measure(text bytes)``.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from window_metrics.llm import decontamination, licenses, packing, quality, repeats, sharding, simhash, token_counts, warc
+from window_metrics.llm import decontamination, licenses, line_dedup, packing, quality, repeats, sharding, simhash, token_counts, warc
 from window_metrics.llm.common import load
 from window_metrics.plans.workspace import fresh_folder
 
@@ -74,3 +74,8 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that the corpus holds twice."""
     cleaned = repeats.without_repeats(load(spark, folder, "documents"), 200)
     return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier one."""
+    return line_dedup.without_repeated_lines(load(spark, folder, "documents"))

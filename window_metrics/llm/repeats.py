@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from window_metrics.llm.anchors import runs
-from window_metrics.llm.common import utf8, written
+from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, identified, other, written
 
 #: Starts per block at each level below whole runs.
 WIDTHS = (16, 1)
-_DOCUMENT = ["_id", "_hash"]
-_SAME = "_id <=> _of and _hash = _of_hash"
 _BLOCK = "array<struct<core: long, cover: long, run: int, first: int, last: int, sample: int>>"
 
 
@@ -56,18 +54,13 @@ def _blocks(text: bytes, run: int, first: int, last: int, sample: int, width: in
 
 def _settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks whose strings are all repeated, and one of each kind where blocks with a common core differ."""
-    one = F.struct(*_DOCUMENT, "run", "first", "last", "sample")
+    one = F.struct(*DOCUMENT, "run", "first", "last", "sample")
     kinds = written(rows.groupBy("core", "cover").agg(F.count(F.lit(1)).alias("copies"), F.min(one).alias("one")), "kinds")
-    repeated = rows.join(kinds.filter("copies > 1").select("core", "cover"), ["core", "cover"]).select(*_DOCUMENT, "first", "last")
+    repeated = rows.join(kinds.filter("copies > 1").select("core", "cover"), ["core", "cover"]).select(*DOCUMENT, "first", "last")
     differing = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 and least = 1")
     return repeated, kinds.join(differing.select("core"), "core").select("one.*")
 
 
-def _of(id_and_hash: DataFrame) -> DataFrame:
-    """The same rows with their document's columns renamed, to join by ``_SAME``."""
-    return id_and_hash.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"})
-
-
 def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere, in any document.
 
@@ -76,7 +69,7 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
     texts stay as they are.  Rows that repeat an id count as documents of their
     own.
     """
-    texts = docs.select(F.col(id_column).alias("_id"), utf8(text_column).alias("text")).withColumn("_hash", F.xxhash64("text"))
+    texts = identified(docs, id_column, text_column)
 
     @F.pandas_udf("array<long>")
     def cores(values: pd.Series) -> pd.Series:
@@ -88,15 +81,15 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
 
     long_enough = texts.filter(F.octet_length("text") >= length)
     shared = written(long_enough.select(F.explode(cores("text")).alias("core")).groupBy("core").count().filter("count > 1").select("core"), "shared-samples")
-    sampled = long_enough.select(*_DOCUMENT, F.explode(whole_runs("text")).alias("_run")).select(*_DOCUMENT, "_run.*")
+    sampled = long_enough.select(*DOCUMENT, F.explode(whole_runs("text")).alias("_run")).select(*DOCUMENT, "_run.*")
     repeated, undecided = _settled(written(sampled.join(shared, "core"), "sampled-runs"))
     found = [repeated]
 
-    runs_left = undecided.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("run", "first", "last", "sample")).alias("_runs"))
-    cut = long_enough.join(_of(runs_left), F.expr(_SAME))
-    cut = cut.select(*_DOCUMENT, "text", F.explode("_runs").alias("_run"))
+    runs_left = undecided.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("run", "first", "last", "sample")).alias("_runs"))
+    cut = long_enough.join(other(runs_left), F.expr(SAME_DOCUMENT))
+    cut = cut.select(*DOCUMENT, "text", F.explode("_runs").alias("_run"))
     piece = F.substring("text", F.col("_run.first") + 1, F.col("_run.last") - F.col("_run.first") + length)
-    contexts = written(cut.select(*_DOCUMENT, F.col("_run.run").alias("run"), "_run.first", "_run.last", "_run.sample", piece.alias("piece")).distinct(), "contexts")
+    contexts = written(cut.select(*DOCUMENT, F.col("_run.run").alias("run"), "_run.first", "_run.last", "_run.sample", piece.alias("piece")).distinct(), "contexts")
     open_blocks = contexts
 
     @F.pandas_udf(_BLOCK)
@@ -104,14 +97,14 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
         return pd.Series([_blocks(*row, length) for row in zip(piece, run, first, last, sample, width)], dtype=object)
 
     for width in WIDTHS:
-        rows = open_blocks.select(*_DOCUMENT, F.explode(blocks("piece", "run", "first", "last", "sample", F.lit(width))).alias("_block"))
-        repeated, undecided = _settled(written(rows.select(*_DOCUMENT, "_block.*"), "blocks"))
+        rows = open_blocks.select(*DOCUMENT, F.explode(blocks("piece", "run", "first", "last", "sample", F.lit(width))).alias("_block"))
+        repeated, undecided = _settled(written(rows.select(*DOCUMENT, "_block.*"), "blocks"))
         found.append(repeated)
-        pieces = _of(contexts.select(*_DOCUMENT, F.col("run").alias("_of_run"), "piece"))
-        open_blocks = undecided.join(pieces, F.expr(f"{_SAME} and run = _of_run"))
+        pieces = other(contexts.select(*DOCUMENT, F.col("run").alias("_of_run"), "piece"))
+        open_blocks = undecided.join(pieces, F.expr(f"{SAME_DOCUMENT} and run = _of_run"))
 
-    spans = reduce(DataFrame.unionByName, found).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    spans = _of(spans.select(*_DOCUMENT, "_spans.first", "_spans.last"))
+    spans = reduce(DataFrame.unionByName, found).groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
+    spans = other(spans.select(*DOCUMENT, "_spans.first", "_spans.last"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cleaned(values: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
@@ -126,5 +119,5 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
             result.append((len(text), len(text) - len(kept), int((gone[1:] > gone[:-1]).sum() + gone[:1].sum()), kept))
         return pd.DataFrame(result, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(spans, F.expr(_SAME), "left")
+    joined = texts.join(spans, F.expr(SAME_DOCUMENT), "left")
     return joined.select(F.col("_id").alias(id_column), cleaned("text", "first", "last").alias("_cleaned")).select(id_column, "_cleaned.*")
