@@ -41,9 +41,9 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
-def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``text`` as UTF-8 bytes with the columns of DOCUMENT."""
-    return docs.select(F.col(id_column).alias("_id"), utf8(text_column).alias("text")).withColumn("_hash", F.xxhash64("text"))
+def identified(docs: DataFrame, id_column: str, text_column: str, *columns: str) -> DataFrame:
+    """``text`` as UTF-8 bytes with the columns of DOCUMENT and those named."""
+    return docs.select(F.col(id_column).alias("_id"), utf8(text_column).alias("text"), *columns).withColumn("_hash", F.xxhash64("text"))
 
 
 def other(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ Only lines that this leaves are compared with all earlier ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -99,11 +99,11 @@ def _similar_to_earlier(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return settled.union(verified(hits.join(settled, "name", "left_anti"), hits))
 
 
-def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Remove lines that are similar to an earlier line of the corpus.
 
-    Returns the id, the ``text`` left, ``n_lines`` and ``n_removed``.  Lines
-    without words stay.  Documents stay even if all their lines go; null texts
+    Returns the id, the ``text`` left, ``n_lines``, ``n_removed`` and the
+    columns named in ``keep``.  Lines without words stay.  Documents stay even if all their lines go; null texts
     become empty.  Rows that agree in id and text count as one document.
     """
     texts = identified(docs, id_column, text_column)
@@ -144,5 +144,7 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
             result.append((kept.decode("utf-8", "replace"), len(lines), len(gone)))
         return pd.DataFrame(result, columns=["text", "n_lines", "n_removed"])
 
-    joined = texts.join(removed, F.expr(SAME_DOCUMENT), "left")
-    return joined.select(F.col("_id").alias(id_column), rest("text", "_lines").alias("_rest")).select(id_column, "_rest.*")
+    kept = F.struct(*keep) if keep else F.struct(F.lit(0))
+    whole = identified(docs.withColumn("_kept", kept), id_column, text_column, "_kept")
+    joined = whole.join(removed, F.expr(SAME_DOCUMENT), "left").select("_id", "_kept", rest("text", "_lines").alias("_rest"))
+    return joined.select(F.col("_id").alias(id_column), "_rest.*", *(f"_kept.{column}" for column in keep))

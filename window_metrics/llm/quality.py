@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from window_metrics.llm.common import measured
+from window_metrics.llm.common import measured, utf8
 
 #: Fewest words of a document, and the most of its words, in percent, in repeated windows of WINDOW words.
 LEAST_WORDS = 20
@@ -85,7 +87,7 @@ def judge(text: bytes) -> tuple:
     repeated = repeated_words(words)
     failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED * len(words)
     held = sum(map(len, lines))
-    lost = sum(len(line) for line in lines if line_fault(line))
+    lost = 0 if failed else sum(len(line) for line in lines if line_fault(line))
     return (
         len(words),
         len(joined.translate(None, _CONTINUATION)),
@@ -105,8 +107,18 @@ def quality(docs: DataFrame, **columns: str) -> DataFrame:
     words; ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines
     equal to an earlier one; ``n_repeat_words``: words in repeated windows;
     ``base_failed``: too short or repetitive; ``lost_share``: share of bytes in
-    failed lines; ``kept``: the verdict.  Null and empty texts have no words
+    failed lines (0 if ``base_failed``); ``kept``: the verdict.  Null and empty texts have no words
     and are not kept.
     """
     schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, lost_share double, kept boolean"
     return measured(docs, judge, schema, **columns)
+
+
+def cleaned(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+    """The documents that ``quality`` keeps, in all their columns, without the lines that break a rule."""
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([clean_lines(text).decode("utf-8", "replace") if judge(text)[-1] else None for text in texts], dtype=object)
+
+    return docs.withColumn(text_column, clean(utf8(text_column))).filter(F.col(text_column).isNotNull())
