@@ -31,13 +31,26 @@ SIMILAR = 80
 GROUPS = 1 << 16
 
 _LINE = [*DOCUMENT, "line"]
+#: One odd factor for each word of a shingle.
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 64, SHINGLE, np.uint64) | np.uint64(1)
 
 
 def line_tokens(line: bytes) -> np.ndarray:
     """The distinct hashes of a line's shingles, sorted; none without words."""
     words = line.lower().split()
-    shingles = {b" ".join(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else ()
-    return np.unique(np.array([xxhash.xxh3_64_intdigest(shingle) for shingle in shingles], np.uint64)).view(np.int64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+    missing = SHINGLE - len(words)
+    if words and missing > 0:
+        hashes = np.append(hashes, np.zeros(missing, np.uint64))
+    count = max(0, len(hashes) - SHINGLE + 1)
+    tokens = np.zeros(count, np.uint64)
+    for place, factor in enumerate(_FACTORS):
+        tokens += hashes[place : place + count] * factor
+    tokens ^= tokens >> np.uint64(32)
+    tokens.sort()
+    if (tokens[1:] == tokens[:-1]).any():
+        tokens = np.unique(tokens)
+    return tokens.view(np.int64)
 
 
 def _groups(tokens: np.ndarray) -> np.ndarray:
@@ -72,31 +85,31 @@ def _earlier(a: str, b: str) -> Column:
 
 
 def _similar_to_earlier(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Names of lines in ``lines`` (one per name) that are similar, but not equal, to an earlier one."""
-    entries = lines.select("name", "at", "size", F.posexplode("prefix").alias("place", "token"))
+    """Numbers of lines in ``lines`` (all different) that are similar to an earlier one."""
+    entries = lines.select("number", "size", F.posexplode("prefix").alias("place", "token"))
     shared = entries.groupBy("token").count().filter("count > 1").select("token")
-    hits = written(entries.join(shared, "token"), "shared-tokens")
+    hits = written(entries.join(shared, "token").join(lines.select("number", "at"), "number"), "shared-tokens")
 
     @F.pandas_udf("array<long>")
     def tokens(values: pd.Series, places: pd.Series) -> pd.Series:
         return pd.Series([line_tokens(text.split(b"\n")[place]) for text, place in zip(values, places)])
 
-    wanted = other(hits.select("name", "at.*").distinct())
-    by_document = wanted.groupBy("_of", "_of_hash").agg(F.collect_list(F.struct("name", "line")).alias("_lines"))
+    wanted = other(hits.select("number", "at.*").distinct())
+    by_document = wanted.groupBy("_of", "_of_hash").agg(F.collect_list(F.struct("number", "line")).alias("_lines"))
     sets = texts.join(by_document, F.expr(SAME_DOCUMENT)).select("text", F.explode("_lines").alias("_line"))
-    sets = written(sets.select("_line.name", tokens("text", "_line.line").alias("tokens")).dropDuplicates(["name"]), "token-sets")
+    sets = written(sets.select("_line.number", tokens("text", "_line.line").alias("tokens")).dropDuplicates(["number"]), "token-sets")
 
     def verified(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        before = earlier.select("token", *(F.col(column).alias(f"_{column}") for column in ("name", "at", "size", "place")))
+        before = earlier.select("token", *(F.col(column).alias(f"_{column}") for column in ("number", "at", "size", "place")))
         room = f"least(size - place, _size - _place) >= {_needed('size', '_size')}"
-        pairs = later.join(before, "token").filter(_earlier("_at", "at")).filter(room).select("name", "_name").distinct()
-        pairs = pairs.join(sets, "name").join(sets.select(F.col("name").alias("_name"), F.col("tokens").alias("_tokens")), "_name")
+        pairs = later.join(before, "token").filter(_earlier("_at", "at")).filter(room).select("number", "_number").distinct()
+        pairs = pairs.join(sets, "number").join(sets.select(F.col("number").alias("_number"), F.col("tokens").alias("_tokens")), "_number")
         common = F.size(F.array_intersect("tokens", "_tokens"))
-        return pairs.filter(common * 100 >= SIMILAR * (F.size("tokens") + F.size("_tokens") - common)).select("name").distinct()
+        return pairs.filter(common * 100 >= SIMILAR * (F.size("tokens") + F.size("_tokens") - common)).select("number").distinct()
 
-    first = hits.groupBy("token").agg(F.min(F.struct("at", "name", "size", "place")).alias("_first")).select("token", "_first.*")
+    first = hits.groupBy("token").agg(F.min(F.struct("at", "number", "size", "place")).alias("_first")).select("token", "_first.*")
     settled = written(verified(hits, first), "similar-lines")
-    return settled.union(verified(hits.join(settled, "name", "left_anti"), hits))
+    return settled.union(verified(hits.join(settled, "number", "left_anti"), hits))
 
 
 def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -128,9 +141,9 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
     rows = written(texts.select(*DOCUMENT, F.explode(named("text")).alias("_line")).select(*DOCUMENT, "_line.*"), "lines")
     at = F.struct(*_LINE)
     lines = rows.groupBy("name").agg(F.min(F.struct(at.alias("at"), "size", "prefix")).alias("_first"), F.count(F.lit(1)).alias("copies"))
-    lines = written(lines.select("name", "copies", "_first.*"), "distinct-lines")
-    similar = _similar_to_earlier(texts, lines).select("name", F.lit(True).alias("similar"))
-    gone = lines.join(similar, "name", "left").filter("similar or copies > 1").select("name", "at", F.coalesce("similar", F.lit(False)).alias("similar"))
+    lines = written(lines.select(F.monotonically_increasing_id().alias("number"), "name", "copies", "_first.*"), "distinct-lines")
+    similar = _similar_to_earlier(texts, lines).select("number", F.lit(True).alias("similar"))
+    gone = lines.join(similar, "number", "left").filter("similar or copies > 1").select("name", "at", F.coalesce("similar", F.lit(False)).alias("similar"))
     removed = rows.join(gone, "name").filter(F.col("similar") | ~F.col("at").eqNullSafe(at))
     removed = other(removed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("_lines")))
 
