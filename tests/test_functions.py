@@ -14,15 +14,15 @@ from window_metrics.functions.timestamps import epoch_second, parse_event_time,
 from helpers import parse_time
 
 TIME_CASES = [
-    ("2018-12-26 18:11:08.509654", True),
-    ("2018-12-26 18:11:08.5", True),
+    ("2024-05-03 07:21:46.318207", True),
+    ("2024-05-03 07:21:46.5", True),
     ("2018-1-5 3:4:5.1", True),
     ("2026-3-2 1:2:53.614005", True),
     ("2024-03-10 02:30:00.5", True),
     ("1969-12-31 23:59:30.0", True),
-    ("2018-12-26 18:11:08", False),
-    ("2018-12-26 18:11:08.1234567", False),
-    ("2018-12-26T18:11:08.5", False),
+    ("2024-05-03 07:21:46", False),
+    ("2024-05-03 07:21:46.1234567", False),
+    ("2024-05-03T07:21:46.5", False),
     ("2018-02-30 00:00:00.0", False),
     ("2026-03-02 24:00:00.0", False),
     ("2026-03-02 10:60:00.0", False),

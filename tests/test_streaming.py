@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from window_metrics.operators import metrics as m
 from window_metrics.plans.streams import run_client_metrics_stream, run_event_metrics_stream, run_moving_average_stream
 from window_metrics.plans.workspace import fresh_folder
+from window_metrics.operators.payloads import CLIENT_METRICS
 from window_metrics.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
+from window_metrics.sources.messages import message_sink, read_message_stream
+from window_metrics.streaming import jobs
+from window_metrics.streaming.jobs import run_message_job
 
 from helpers import events_frame
 
@@ -135,3 +139,21 @@ def test_metrics_landing_restart_neither_loses_nor_repeats(spark, data_dir):
     landed = run_metrics_landing(spark, source, folder)
     assert landed.count() == table.count()
     assert Counter(r.message_id for r in landed.collect()) == Counter(r.message_id for r in table.collect())
+
+
+def test_metrics_go_to_the_named_sink(spark, data_dir, tmp_path, monkeypatch):
+    source = f"{data_dir}/sf0.001/event_payloads.parque[t]"
+    messages = read_message_stream(spark, source, schema=MESSAGE_SCHEMA)
+    run_message_job(messages, CLIENT_METRICS, f"{tmp_path}/job", sink_format="json", sink_options={"path": f"{tmp_path}/topic"})
+    assert spark.read.json(f"{tmp_path}/topic").columns == ["value"]
+
+    broker = {"kafka.bootstrap.servers": "broker:9092", "topic": "metrics"}
+    asked = []
+
+    def sink(rows, checkpoint, **options):
+        asked.append(options)
+        return message_sink(rows, checkpoint, path=f"{tmp_path}/{len(asked)}")  # no broker here
+
+    monkeypatch.setattr(jobs, "message_sink", sink)
+    run_message_job(messages, CLIENT_METRICS, f"{tmp_path}/kafka-job", sink_format="kafka", sink_options=broker)
+    assert {"path": None, "sink_format": "kafka", **broker} in asked

@@ -16,27 +16,27 @@ from helpers import client_metrics_rows, events_frame, moving_average_rows
 
 # Three delivered translations of two clients, a few minutes apart (made up for the test).
 SAMPLE = [
-    ("2018-12-26 18:11:08.509654", "easyjet", "translation_delivered", 30, 20),
-    ("2018-12-26 18:15:19.903159", "easyjet", "translation_delivered", 30, 31),
-    ("2018-12-26 18:23:19.903159", "booking", "translation_delivered", 100, 54),
+    ("2024-05-03 09:00:30.250000", "atlas", "translation_delivered", 40, 16),
+    ("2024-05-03 09:03:10.750000", "atlas", "translation_delivered", 90, 60),
+    ("2024-05-03 09:12:05.500000", "lumen", "translation_delivered", 75, 20),
 ]
 
 
 def _minutes(first: str, last: str) -> list[str]:
     h1, m1 = map(int, first.split(":"))
     h2, m2 = map(int, last.split(":"))
-    return [f"2018-12-26 {t // 60:02d}:{t % 60:02d}:00" for t in range(h1 * 60 + m1, h2 * 60 + m2 + 1)]
+    return [f"2024-05-03 {t // 60:02d}:{t % 60:02d}:00" for t in range(h1 * 60 + m1, h2 * 60 + m2 + 1)]
 
 
 def test_golden_moving_average(spark):
     got = {r.date: r.average_delivery_time for r in m.moving_average(events_frame(spark, SAMPLE)).collect()}
     expected = {}
     for first, last, value in [
-        ("18:12", "18:15", 20.0),
-        ("18:16", "18:21", 25.5),
-        ("18:22", "18:23", 31.0),
-        ("18:24", "18:25", 42.5),
-        ("18:26", "18:33", 54.0),
+        ("09:01", "09:03", 16.0),
+        ("09:04", "09:10", 38.0),
+        ("09:11", "09:12", 60.0),
+        ("09:13", "09:13", 40.0),
+        ("09:14", "09:22", 20.0),
     ]:
         expected.update({d: value for d in _minutes(first, last)})
     assert len(got) == 22
@@ -47,14 +47,14 @@ def test_golden_client_metrics(spark):
     got = Counter(tuple(r) for r in m.client_metrics(events_frame(spark, SAMPLE)).collect())
     expected = Counter()
     for client, first, last, n, words, slowest, avg in [
-        ("easyjet", "18:12", "18:15", 1, 30, 1.5, 20.0),
-        ("easyjet", "18:16", "18:21", 2, 60, 0.97, 25.5),
-        ("easyjet", "18:22", "18:25", 1, 30, 0.97, 31.0),
-        ("booking", "18:24", "18:33", 1, 100, 1.85, 54.0),
+        ("atlas", "09:01", "09:03", 1, 40, 2.5, 16.0),
+        ("atlas", "09:04", "09:10", 2, 130, 1.5, 38.0),
+        ("atlas", "09:11", "09:13", 1, 90, 1.5, 60.0),
+        ("lumen", "09:13", "09:22", 1, 75, 3.75, 20.0),
     ]:
         for d in _minutes(first, last):
             expected[(client, n, words, slowest, avg, d)] += 1
-    assert sum(got.values()) == 24
+    assert sum(got.values()) == 23
     assert got == expected
 
 

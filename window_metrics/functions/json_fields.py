@@ -32,8 +32,15 @@ def parse_object(text: Column) -> Column:
     Null for malformed JSON, blank text, a top-level value that is not an
     object (array, string, number) and an object followed by other text.
     """
-    looks_like_object = text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT)
-    return F.when(looks_like_object, F.try_parse_json(text))
+    # The parser ignores what follows a value.  In a list with the text's own hash as the second
+    # element, anything after the object breaks the list or moves the hash.
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.transform(
+        F.array(listed),
+        lambda both: F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant")),
+    )[0]
+    return F.when(text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT), alone)
 
 
 def _member(obj: Column, name: str) -> Column:

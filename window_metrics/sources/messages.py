@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from window_metrics.functions.json_fields import parse_object, payload_text
-from window_metrics.functions.numbers import required
+from window_metrics.functions.json_fields import (
+    is_absent_or_null,
+    is_utf8,
+    json_integer,
+    json_number,
+    json_string,
+    parse_object,
+    payload_text,
+)
+from window_metrics.operators.events import assert_rows
 from window_metrics.schema import CLIENT_METRICS_COLUMNS, MESSAGE_SCHEMA
 
 
@@ -29,22 +37,28 @@ def decode_metric_messages(messages: DataFrame, value: str = "value") -> DataFra
     """Published per-client metrics back as typed rows; other columns are copied first.
 
     Integers stay integers, the two metrics become doubles, text is unchanged
-    and a missing key gives null.  A payload that is not a JSON object fails
-    the query: a metrics topic only ever carries such objects.
+    and a missing key gives null.  A payload that is not a UTF-8 JSON object,
+    or has a value of another type, fails the query even if only its rows are
+    counted: a metrics topic only ever carries such objects.
     """
-    obj = required(parse_object(payload_text(F.col(value))), "metrics message is not a JSON object")
-    staged = messages.withColumn("_metrics_object", obj)
-    o = F.col("_metrics_object")
+    text = payload_text(F.col(value))
     others = [c for c in messages.columns if c != value]
-    return staged.select(
-        *others,
-        F.try_variant_get(o, "$.client_name", "string").alias("client_name"),
-        F.try_variant_get(o, "$.nr_events", "bigint").alias("nr_events"),
-        F.try_variant_get(o, "$.total_nr_words", "bigint").alias("total_nr_words"),
-        F.try_variant_get(o, "$.slowest_translation", "double").alias("slowest_translation"),
-        F.try_variant_get(o, "$.average_delivery_time", "double").alias("average_delivery_time"),
-        F.try_variant_get(o, "$.date", "string").alias("date"),
-    )
+    staged = messages.select(*others, F.when(is_utf8(text), parse_object(text)).alias("_metrics"))
+    o = F.col("_metrics")
+    readers = {
+        "client_name": json_string,
+        "nr_events": json_integer,
+        "total_nr_words": json_integer,
+        "slowest_translation": json_number,
+        "average_delivery_time": json_number,
+        "date": json_string,
+    }
+    typed = staged.select(*others, "_metrics", *[read(o, name).alias(name) for name, read in readers.items()])
+    problem = F.when(o.isNull(), F.lit("metrics message is not a UTF-8 JSON object"))
+    for name in readers:
+        mistyped = F.col(name).isNull() & ~is_absent_or_null(o, name)
+        problem = problem.when(mistyped, F.lit(f"metrics message has a {name} of another type"))
+    return assert_rows(typed, problem).drop("_metrics")
 
 
 def read_message_stream(

@@ -139,6 +139,8 @@ def run_message_job(
     trigger: Mapping[str, object] = DRAIN,
     value: str = "value",
     state_partitions: int | None = None,
+    sink_format: str = "parquet",
+    sink_options: Mapping[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Run the ``client_metrics`` or ``moving_average`` job on a message stream.
 
@@ -148,7 +150,9 @@ def run_message_job(
     With a drain trigger the three stages run in turn and have finished on
     return; otherwise the running queries are returned.  ``state_partitions``
     sets how many partitions hold the window state (default: the session's
-    shuffle partitions).
+    shuffle partitions).  To publish the metrics elsewhere, name the sink's
+    format and options, such as ``kafka`` with ``kafka.bootstrap.servers`` and
+    ``topic``; with options given, nothing is written to ``output``.
     """
     if job not in (CLIENT_METRICS, MOVING_AVERAGE):
         raise ValueError(f"unknown job {job!r}")
@@ -170,9 +174,11 @@ def run_message_job(
     downstream = [
         start_rows_job(
             results,
-            f"{folder}/output",
+            None if sink_options else f"{folder}/output",
             f"{folder}/checkpoint/metrics",
             trigger=trigger,
+            sink_format=sink_format,
+            sink_options=sink_options,
             state_partitions=state_partitions,
         ),
         start_rows_job(quarantine, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", trigger=trigger),
@@ -194,15 +200,17 @@ def client_metrics_from_events(
 
 def start_rows_job(
     rows: DataFrame,
-    sink: str,
+    sink: str | None,
     checkpoint: str,
     *,
     trigger: Mapping[str, object] = DRAIN,
     sink_format: str = "parquet",
+    sink_options: Mapping[str, str] | None = None,
     state_store: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append a result stream to a table folder, checkpointed for exactly-once restarts.
+    """Append a result stream to a table folder, checkpointed for exactly-once restarts,
+    or to what ``sink_format`` and ``sink_options`` name.
 
     ``state_store`` names a state store provider class for this query, such
     as :data:`ROCKSDB_STATE` for jobs whose open windows outgrow the heap;
@@ -214,7 +222,9 @@ def start_rows_job(
         _STATE_PARTITIONS: str(int(state_partitions)) if state_partitions else None,
     }
     with _starting_with(rows.sparkSession, settings):
-        return message_sink(rows, checkpoint, path=sink, sink_format=sink_format).trigger(**trigger).start()
+        options = {"path": sink, **(sink_options or {})}
+        writer = message_sink(rows, checkpoint, sink_format=sink_format, **options)
+        return writer.trigger(**trigger).start()
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
