@@ -147,17 +147,17 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
     removed = rows.join(gone, "name").filter(F.col("similar") | ~F.col("at").eqNullSafe(at))
     removed = other(removed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("_lines")))
 
-    @F.pandas_udf("text string, n_lines int, n_removed int")
+    @F.pandas_udf("text binary, n_lines int, n_removed int")
     def rest(values: pd.Series, places: pd.Series) -> pd.DataFrame:
         result = []
         for text, gone in zip(values, places):
             lines = text.split(b"\n")
             gone = set() if gone is None else set(gone)
             kept = b"\n".join(line for place, line in enumerate(lines) if place not in gone)
-            result.append((kept.decode("utf-8", "replace"), len(lines), len(gone)))
+            result.append((kept, len(lines), len(gone)))
         return pd.DataFrame(result, columns=["text", "n_lines", "n_removed"])
 
     kept = F.struct(*keep) if keep else F.struct(F.lit(0))
     whole = identified(docs.withColumn("_kept", kept), id_column, text_column, "_kept")
     joined = whole.join(removed, F.expr(SAME_DOCUMENT), "left").select("_id", "_kept", rest("text", "_lines").alias("_rest"))
-    return joined.select(F.col("_id").alias(id_column), "_rest.*", *(f"_kept.{column}" for column in keep))
+    return joined.select(F.col("_id").alias(id_column), F.col("_rest.text").cast("string").alias("text"), "_rest.n_lines", "_rest.n_removed", *(f"_kept.{column}" for column in keep))

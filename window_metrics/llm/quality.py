@@ -117,8 +117,10 @@ def quality(docs: DataFrame, **columns: str) -> DataFrame:
 def cleaned(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     """The documents that ``quality`` keeps, in all their columns, without the lines that break a rule."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([clean_lines(text).decode("utf-8", "replace") if judge(text)[-1] else None for text in texts], dtype=object)
+        return pd.Series([clean_lines(text) if judge(text)[-1] else None for text in texts], dtype=object)
 
-    return docs.withColumn(text_column, clean(utf8(text_column))).filter(F.col(text_column).isNotNull())
+    # Marked as non-deterministic so that the filter does not evaluate it a second time.
+    once = clean.asNondeterministic()(utf8(text_column)).cast("string")
+    return docs.withColumn(text_column, once).filter(F.col(text_column).isNotNull())

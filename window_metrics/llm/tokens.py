@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Encoding, Tokenizer
 
 #: Words that a cache holds before it starts anew, and the length up to which it keeps one.
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 LONGEST_WORD = 200
 
 
