@@ -152,7 +152,9 @@ def test_metrics_go_to_the_named_sink(spark, data_dir, tmp_path, monkeypatch):
 
     def sink(rows, checkpoint, **options):
         asked.append(options)
-        return message_sink(rows, checkpoint, path=f"{tmp_path}/{len(asked)}")  # no broker here
+        if options["sink_format"] == "kafka":  # no broker here
+            options = {"path": f"{tmp_path}/published"}
+        return message_sink(rows, checkpoint, **options)
 
     monkeypatch.setattr(jobs, "message_sink", sink)
     run_message_job(messages, CLIENT_METRICS, f"{tmp_path}/kafka-job", sink_format="kafka", sink_options=broker)
