@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from window_metrics.llm.anchors import runs
+from window_metrics.llm.anchors import GRAM, runs
 from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, identified, other, written
 
 #: Starts per block at each level below whole runs.
@@ -33,14 +33,25 @@ def _name(text: bytes, seed: int) -> int:
 
 
 def _whole_runs(text: bytes, length: int) -> list[tuple]:
-    """A text's runs: the sample is common to their strings."""
+    """A text's runs: the sample is common to their strings.
+
+    The run's first start and the distances from there to the last one and on
+    to the sample share one number, as every run of the corpus is shuffled.
+    """
     return [
-        (core, _name(text[first : last + length], sample - first), first, first, last, sample)
+        (core, _name(text[first : last + length], sample - first), first << 32 | last - first << 16 | sample - last)
         for found in runs(text, length)
         for first, last, sample, core in found.T.tolist()
     ]
 
 
+def _unpacked(sampled: DataFrame) -> DataFrame:
+    """The runs' places as columns, like those of blocks."""
+    places = {"first": "place >> 32", "last": "(place >> 32) + (place >> 16 & 65535)", "sample": "(place >> 32) + (place >> 16 & 65535) + (place & 65535)"}
+    named = [F.expr(f"int({places[place]})").alias(name) for name, place in {"run": "first", "first": "first", "last": "last", "sample": "sample"}.items()]
+    return sampled.select(*DOCUMENT, "core", "cover", *named)
+
+
 def _blocks(text: bytes, run: int, first: int, last: int, sample: int, width: int, length: int) -> list[tuple]:
     """The starts from ``first`` to ``last`` in blocks by their distance from the sample; ``text`` begins at ``run``."""
     result = []
@@ -69,20 +80,22 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
     texts stay as they are.  Rows that repeat an id count as documents of their
     own.
     """
+    if not GRAM <= length <= 1 << 16:
+        raise ValueError(f"length must be from {GRAM} to {1 << 16}: {length}")
     texts = identified(docs, id_column, text_column)
 
     @F.pandas_udf("array<long>")
     def cores(values: pd.Series) -> pd.Series:
         return pd.Series([np.concatenate([found[3] for found in runs(text, length)] or [np.empty(0, np.int64)]) for text in values])
 
-    @F.pandas_udf(_BLOCK)
+    @F.pandas_udf("array<struct<core: long, cover: long, place: long>>")
     def whole_runs(values: pd.Series) -> pd.Series:
         return pd.Series([_whole_runs(text, length) for text in values], dtype=object)
 
     long_enough = texts.filter(F.octet_length("text") >= length)
     shared = written(long_enough.select(F.explode(cores("text")).alias("core")).groupBy("core").count().filter("count > 1").select("core"), "shared-samples")
     sampled = long_enough.select(*DOCUMENT, F.explode(whole_runs("text")).alias("_run")).select(*DOCUMENT, "_run.*")
-    repeated, undecided = _settled(written(sampled.join(shared, "core"), "sampled-runs"))
+    repeated, undecided = _settled(written(_unpacked(sampled.join(shared, "core")), "sampled-runs"))
     found = [repeated]
 
     runs_left = undecided.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("run", "first", "last", "sample")).alias("_runs"))
