@@ -2,45 +2,46 @@
 
 Each job reads event lines, sets aside the lines it cannot use together with
 the reason, computes its metrics from the rest and writes one JSON object per
-result row.  Validation runs once: its slim result (event fields for good
-lines, bytes and reason for bad ones) is persisted and feeds both outputs, so
-the input is scanned and parsed a single time; a lost executor's share is
-recomputed from lineage.
+result row.  The two outputs are two passes over the input, each with only the
+fields it needs, so nothing the size of the input is kept on executors.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_metrics.operators import metrics as m
-from window_metrics.operators.payloads import CLIENT_METRICS, MOVING_AVERAGE, first_failure, inspect_payloads
+from window_metrics.operators.payloads import CLIENT_METRICS, MOVING_AVERAGE, split_for_job
 from window_metrics.plans.workspace import fresh_folder
-from window_metrics.schema import EVENT_FIELDS
+from window_metrics.schema import CLIENT_METRICS_COLUMNS
 from window_metrics.sources.files import read_client_metrics, read_lines, read_moving_average, write_jsonl
+from window_metrics.sources.messages import decode_metric_messages
 from window_metrics.sources.tables import EVENT_PAYLOADS, read_table
 
 
-def _checked(lines: DataFrame, job: str, value: str) -> DataFrame:
-    inspected = inspect_payloads(lines, value).withColumn("reason", first_failure(job))
-    bad = F.col("reason").isNotNull()
-    return inspected.select(
-        F.when(bad, F.col(value)).alias("value"),
-        "reason",
-        "is_delivered",
-        *[F.when(~bad, F.col(c)).alias(c) for c in EVENT_FIELDS],
-    )
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _run(lines: DataFrame, job: str, output: str, quarantine: str, compute, mode: str, value: str) -> None:
-    checked = _checked(lines, job, value).persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def _last_copy_counts(spark: SparkSession) -> Iterator[None]:
+    """Accept JSON objects that repeat a key, taking its last value, in queries that are both built and run inside."""
+    before = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
     try:
-        checked.where(F.col("reason").isNotNull()).select("value", "reason").write.mode(mode).parquet(quarantine)
-        good = checked.where(F.col("reason").isNull())
-        write_jsonl(compute(good), output, mode)
+        yield
     finally:
-        checked.unpersist()
+        spark.conf.set(_REPEATED_KEYS, before)
+
+
+def _run(lines: DataFrame, job: str, output: str, quarantine: str, compute, mode: str, value: str) -> None:
+    with _last_copy_counts(lines.sparkSession):
+        good, bad = split_for_job(lines.select(value), job, value)
+        bad.select(F.col(value).alias("value"), "reason").write.mode(mode).parquet(quarantine)
+        write_jsonl(compute(good), output, mode)
 
 
 def run_moving_average_job(
@@ -78,10 +79,7 @@ def run_client_metrics_job(
     ``quarantine``; lines of other statuses are dropped unchecked.
     """
 
-    def compute(good: DataFrame) -> DataFrame:
-        return m.client_metrics(good.where(F.col("is_delivered")), size, period)
-
-    _run(lines, CLIENT_METRICS, output, quarantine, compute, mode, value)
+    _run(lines, CLIENT_METRICS, output, quarantine, lambda ev: m.client_metrics(ev, size, period), mode, value)
 
 
 def moving_average_job_files(spark: SparkSession, source: str, output: str, quarantine: str, **kwargs) -> None:
@@ -96,8 +94,12 @@ def client_metrics_job_files(spark: SparkSession, source: str, output: str, quar
 
 def ordered_report_files(spark: SparkSession, source: str) -> DataFrame:
     """Published per-client metrics read from JSON Lines at ``source``, in time order of
-    window end, then client name (nulls last); a distributed sort, never a collect."""
-    return m.chronological(read_client_metrics(spark, source), ("client_name",), split_ties=True)
+    window end, then client name (nulls last); a distributed sort, never a collect.
+
+    A line that is not one JSON object, or has a value of another type, fails the query.
+    """
+    rows = decode_metric_messages(read_lines(spark, source)).select(*CLIENT_METRICS_COLUMNS)
+    return m.chronological(rows, ("client_name",), split_ties=True)
 
 
 def moving_average_job(spark: SparkSession, folder: str) -> DataFrame:

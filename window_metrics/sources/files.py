@@ -9,8 +9,9 @@ from window_metrics.schema import CLIENT_METRICS_SCHEMA, MOVING_AVERAGE_SCHEMA
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files (a file, folder or glob; compressed files are recognised by
-    extension) in a ``value`` column, byte for byte, so bad UTF-8 can be detected."""
-    return spark.read.text(path)
+    extension) in a ``value`` column, byte for byte, so bad UTF-8 can be detected.  Lines
+    end with LF; a CR before it stays and is white space to JSON."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_jsonl(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
