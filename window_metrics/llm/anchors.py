@@ -18,11 +18,17 @@ GRAM = 64
 BLOCK = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+#: A number for each byte.
+BYTES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
-@functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def room(length: int) -> int:
+    """A power of two above the length, so that few tables of powers serve all texts."""
+    return 1 << max(12, int(length).bit_length())
+
+
+@functools.cache
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -34,10 +40,9 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the k-gram at every place; equal k-grams have equal hashes."""
-    size = 1 << max(12, int(len(text)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[text] * powers[: len(text)], dtype=np.uint64)])
-    hashes = (sums[GRAM:] - sums[:-GRAM]) * inverses[: len(text) - GRAM + 1]
+    forward, backward = powers(room(len(text)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[text] * forward[: len(text)], dtype=np.uint64)])
+    hashes = (sums[GRAM:] - sums[:-GRAM]) * backward[: len(text) - GRAM + 1]
     hashes ^= hashes >> np.uint64(31)
     return hashes * np.uint64(0xBF58476D1CE4E5B9)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,22 @@ def identified(docs: DataFrame, id_column: str, text_column: str, *columns: str)
     return docs.select(F.col(id_column).alias("_id"), utf8(text_column).alias("text"), *columns).withColumn("_hash", F.xxhash64("text"))
 
 
+def squeezed(texts: DataFrame) -> DataFrame:
+    """``text`` compressed, for a join that shuffles whole documents; ``expanded`` undoes it inside a Python function."""
+
+    @F.pandas_udf("binary")
+    def squeeze(values: pd.Series) -> pd.Series:
+        codec = zstandard.ZstdCompressor(level=1)
+        return pd.Series([codec.compress(text) for text in values], dtype=object)
+
+    return texts.withColumn("text", squeeze("text"))
+
+
+def expanded(values: Iterable[bytes]) -> Iterator[bytes]:
+    """The texts that ``squeezed`` compressed, one at a time."""
+    return map(zstandard.ZstdDecompressor().decompress, values)
+
+
 def other(rows: DataFrame) -> DataFrame:
     """The same rows with their DOCUMENT columns renamed, to join by SAME_DOCUMENT."""
     return rows.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"})

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from window_metrics.llm.anchors import GRAM, runs
-from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, identified, other, written
+from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, expanded, identified, other, squeezed, written
 
 #: Starts per block at each level below whole runs.
 WIDTHS = (16, 1)
@@ -99,10 +99,15 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
     found = [repeated]
 
     runs_left = undecided.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("run", "first", "last", "sample")).alias("_runs"))
-    cut = long_enough.join(other(runs_left), F.expr(SAME_DOCUMENT))
-    cut = cut.select(*DOCUMENT, "text", F.explode("_runs").alias("_run"))
-    piece = F.substring("text", F.col("_run.first") + 1, F.col("_run.last") - F.col("_run.first") + length)
-    contexts = written(cut.select(*DOCUMENT, F.col("_run.run").alias("run"), "_run.first", "_run.last", "_run.sample", piece.alias("piece")).distinct(), "contexts")
+
+    @F.pandas_udf("array<binary>")
+    def pieces_of(values: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
+        return pd.Series([[text[a : b + length] for a, b in zip(first, last)] for text, first, last in zip(expanded(values), firsts, lasts)], dtype=object)
+
+    cut = squeezed(long_enough).join(other(runs_left), F.expr(SAME_DOCUMENT))
+    cut = cut.select(*DOCUMENT, "_runs", pieces_of("text", "_runs.first", "_runs.last").alias("piece"))
+    cut = cut.select(*DOCUMENT, F.explode(F.arrays_zip("_runs", "piece")).alias("_run")).select(*DOCUMENT, "_run._runs.*", "_run.piece")
+    contexts = written(cut.distinct(), "contexts")
     open_blocks = contexts
 
     @F.pandas_udf(_BLOCK)
@@ -122,7 +127,7 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cleaned(values: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         result = []
-        for text, first, last in zip(values, firsts, lasts):
+        for text, first, last in zip(expanded(values), firsts, lasts):
             marks = np.zeros(len(text) + 1, np.int64)
             if first is not None:
                 np.add.at(marks, np.asarray(first, np.int64), 1)
@@ -132,5 +137,5 @@ def without_repeats(docs: DataFrame, length: int = 200, *, id_column: str = "doc
             result.append((len(text), len(text) - len(kept), int((gone[1:] > gone[:-1]).sum() + gone[:1].sum()), kept))
         return pd.DataFrame(result, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(spans, F.expr(SAME_DOCUMENT), "left")
+    joined = squeezed(texts).join(spans, F.expr(SAME_DOCUMENT), "left")
     return joined.select(F.col("_id").alias(id_column), cleaned("text", "first", "last").alias("_cleaned")).select(id_column, "_cleaned.*")
