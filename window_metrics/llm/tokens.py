@@ -9,41 +9,56 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 #: Words that a cache holds before it starts anew, and the length up to which it keeps one.
 MOST_WORDS = 200_000
 LONGEST_WORD = 200
 
 
-def id_bytes(encoding: Encoding) -> bytes:
+def id_bytes(ids: np.ndarray) -> bytes:
     """The ids as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding.ids, "<u4").tobytes()
+    return ids.tobytes()
 
 
 class WordCache:
-    """What ``keep`` takes from the encoding of each word."""
+    """What ``keep`` takes from the ids of each word."""
 
-    def __init__(self, path: str, keep: Callable[[Encoding], Any]) -> None:
+    def __init__(self, path: str, keep: Callable[[np.ndarray], Any]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A special token between two words keeps them apart and shows where the next one's ids start.
+        self._between, token = next((number, token) for number, token in self._tokenizer.get_added_tokens_decoder().items() if token.special)
+        self._separator = token.content
         self._keep = keep
         self._known: dict[str | bytes, Any] = {}
 
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([self._separator.join(texts)], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _encoded(self, words: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each word."""
+        ids = self._ids(words)
+        ends = np.flatnonzero(ids == self._between).tolist()
+        if len(ends) != len(words) - 1:  # a word holds the special token itself
+            return (self._ids([word]) for word in words)
+        return (ids[first:last] for first, last in zip([0, *(end + 1 for end in ends)], [*ends, len(ids)], strict=True))
+
     def look_up(self, words: Sequence[str] | Sequence[bytes]) -> list:
         new = set(words).difference(self._known)
         if len(self._known) + len(new) > MOST_WORDS:
             self._known, new = {}, set(words)
         ordered = list(new)
-        texts = [word.decode("utf-8", "replace") if isinstance(word, bytes) else word for word in ordered]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        self._known.update(zip(ordered, map(self._keep, encodings), strict=True))
+        if ordered:
+            texts = [word.decode("utf-8", "replace") if isinstance(word, bytes) else word for word in ordered]
+            self._known.update(zip(ordered, map(self._keep, self._encoded(texts)), strict=True))
         found = list(map(self._known.__getitem__, words))
         for word in ordered:
             if len(word) > LONGEST_WORD:
@@ -52,6 +67,6 @@ class WordCache:
 
 
 @functools.lru_cache(maxsize=2)
-def word_cache(path: str, keep: Callable[[Encoding], Any]) -> WordCache:
+def word_cache(path: str, keep: Callable[[np.ndarray], Any]) -> WordCache:
     """The cache of a tokenizer file, one per Python worker."""
     return WordCache(path, keep)
