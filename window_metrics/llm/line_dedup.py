@@ -15,6 +15,7 @@ Only lines that this leaves are compared with all earlier ones.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, identified, other, written
+from window_metrics.llm.anchors import BYTES, powers, room
+from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, expanded, identified, other, squeezed, written
 
 SHINGLE = 5
 #: The least similarity, in percent.
@@ -30,27 +32,60 @@ SIMILAR = 80
 #: Tokens are counted in this many groups to tell rare from common ones.
 GROUPS = 1 << 16
 
+#: Words that are hashed together.
+BLOCK_WORDS = 1 << 17
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _LINE = [*DOCUMENT, "line"]
 #: One odd factor for each word of a shingle.
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 64, SHINGLE, np.uint64) | np.uint64(1)
 
 
-def line_tokens(line: bytes) -> np.ndarray:
-    """The distinct hashes of a line's shingles, sorted; none without words."""
-    words = line.lower().split()
-    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
-    missing = SHINGLE - len(words)
-    if words and missing > 0:
-        hashes = np.append(hashes, np.zeros(missing, np.uint64))
-    count = max(0, len(hashes) - SHINGLE + 1)
+def _word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, by the powers of one base; equal words have equal hashes."""
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), BLOCK_WORDS):
+        first, last = starts[at : at + BLOCK_WORDS], ends[at : at + BLOCK_WORDS]
+        block = text[first[0] : last[-1]]
+        forward, backward = powers(room(len(block)))
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(BYTES[block] * forward[: len(block)], out=sums[1:])
+        hashes[at : at + BLOCK_WORDS] = (sums[last - first[0]] - sums[first - first[0]]) * backward[first - first[0]]
+    hashes ^= hashes >> np.uint64(31)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' shingles, and where those of each line begin and the last ones end."""
+    held = np.frombuffer(text.lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[held], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    breaks = np.flatnonzero(held == ord("\n"))
+    count = len(starts)
+    line = np.full(count + SHINGLE, -1)
+    line[:count] = np.searchsorted(breaks, starts)
+    hashes = np.zeros(count + SHINGLE, np.uint64)
+    hashes[:count] = _word_hashes(held, starts, ends)
     tokens = np.zeros(count, np.uint64)
+    within = np.ones(count, bool)
     for place, factor in enumerate(_FACTORS):
-        tokens += hashes[place : place + count] * factor
+        within = line[place : place + count] == line[:count]
+        tokens += hashes[place : place + count] * within * factor
+    within |= np.diff(line[:count], prepend=-1) != 0  # the only token of a short line
+    tokens = tokens[within]
     tokens ^= tokens >> np.uint64(32)
-    tokens.sort()
-    if (tokens[1:] == tokens[:-1]).any():
-        tokens = np.unique(tokens)
-    return tokens.view(np.int64)
+    return tokens.view(np.int64), np.searchsorted(line[:count][within], np.arange(len(breaks) + 2))
+
+
+def line_tokens(text: bytes) -> list[np.ndarray]:
+    """For each line of a text, the distinct hashes of its shingles, sorted; none without words."""
+    tokens, bounds = _shingles(text)
+    result = []
+    for first, last in pairwise(bounds.tolist()):
+        own = tokens[first:last]
+        own.sort()
+        result.append(np.unique(own) if (own[1:] == own[:-1]).any() else own)
+    return result
 
 
 def _groups(tokens: np.ndarray) -> np.ndarray:
@@ -68,9 +103,8 @@ def _token_counts(texts: DataFrame) -> np.ndarray:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(GROUPS, np.int64)
         for frame in frames:
-            for text in frame["text"]:
-                for line in text.split(b"\n"):
-                    np.add.at(counts, _groups(line_tokens(line)), 1)
+            held = [_groups(_shingles(text)[0]) for text in frame["text"]]
+            counts += np.bincount(np.concatenate([*held, np.empty(0, np.int64)]), minlength=GROUPS)
         yield pd.DataFrame({"place": np.flatnonzero(counts), "tokens": counts[counts > 0]})
 
     counts = np.zeros(GROUPS, np.int64)
@@ -90,22 +124,30 @@ def _similar_to_earlier(texts: DataFrame, lines: DataFrame) -> DataFrame:
     shared = entries.groupBy("token").count().filter("count > 1").select("token")
     hits = written(entries.join(shared, "token").join(lines.select("number", "at"), "number"), "shared-tokens")
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<array<long>>")
     def tokens(values: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([line_tokens(text.split(b"\n")[place]) for text, place in zip(values, places)])
+        result = []
+        for text, wanted in zip(expanded(values), places):
+            lines = line_tokens(text)
+            result.append([lines[place] for place in wanted])
+        return pd.Series(result, dtype=object)
 
     wanted = other(hits.select("number", "at.*").distinct())
     by_document = wanted.groupBy("_of", "_of_hash").agg(F.collect_list(F.struct("number", "line")).alias("_lines"))
-    sets = texts.join(by_document, F.expr(SAME_DOCUMENT)).select("text", F.explode("_lines").alias("_line"))
-    sets = written(sets.select("_line.number", tokens("text", "_line.line").alias("tokens")).dropDuplicates(["number"]), "token-sets")
+    sets = squeezed(texts).join(by_document, F.expr(SAME_DOCUMENT)).select("_lines.number", tokens("text", "_lines.line").alias("tokens"))
+    sets = sets.select(F.explode(F.arrays_zip("number", "tokens")).alias("_set")).select("_set.*")
+    sets = written(sets.dropDuplicates(["number"]), "token-sets")
 
     def verified(later: DataFrame, earlier: DataFrame) -> DataFrame:
         before = earlier.select("token", *(F.col(column).alias(f"_{column}") for column in ("number", "at", "size", "place")))
         room = f"least(size - place, _size - _place) >= {_needed('size', '_size')}"
         pairs = later.join(before, "token").filter(_earlier("_at", "at")).filter(room).select("number", "_number").distinct()
-        pairs = pairs.join(sets, "number").join(sets.select(F.col("number").alias("_number"), F.col("tokens").alias("_tokens")), "_number")
-        common = F.size(F.array_intersect("tokens", "_tokens"))
-        return pairs.filter(common * 100 >= SIMILAR * (F.size("tokens") + F.size("_tokens") - common)).select("number").distinct()
+        # Both sides rename both columns, so that Spark shuffles the sets once for the two joins.
+        own = sets.select(F.col("number").alias("_own"), F.col("tokens").alias("_own_tokens"))
+        others = sets.select(F.col("number").alias("_other"), F.col("tokens").alias("_other_tokens"))
+        pairs = pairs.join(own, F.col("number") == F.col("_own")).join(others, F.col("_number") == F.col("_other"))
+        common = F.size(F.array_intersect("_own_tokens", "_other_tokens"))
+        return pairs.filter(common * 100 >= SIMILAR * (F.size("_own_tokens") + F.size("_other_tokens") - common)).select("number").distinct()
 
     first = hits.groupBy("token").agg(F.min(F.struct("at", "number", "size", "place")).alias("_first")).select("token", "_first.*")
     settled = written(verified(hits, first), "similar-lines")
@@ -127,8 +169,7 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
         result = []
         for text in values:
             lines = []
-            for place, line in enumerate(text.split(b"\n")):
-                tokens = line_tokens(line)
+            for place, tokens in enumerate(line_tokens(text)):
                 size = len(tokens)
                 if size:
                     first = size - -(-size * SIMILAR // 100) + 1
@@ -150,7 +191,7 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
     @F.pandas_udf("text binary, n_lines int, n_removed int")
     def rest(values: pd.Series, places: pd.Series) -> pd.DataFrame:
         result = []
-        for text, gone in zip(values, places):
+        for text, gone in zip(expanded(values), places):
             lines = text.split(b"\n")
             gone = set() if gone is None else set(gone)
             kept = b"\n".join(line for place, line in enumerate(lines) if place not in gone)
@@ -159,5 +200,5 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
 
     kept = F.struct(*keep) if keep else F.struct(F.lit(0))
     whole = identified(docs.withColumn("_kept", kept), id_column, text_column, "_kept")
-    joined = whole.join(removed, F.expr(SAME_DOCUMENT), "left").select("_id", "_kept", rest("text", "_lines").alias("_rest"))
+    joined = squeezed(whole).join(removed, F.expr(SAME_DOCUMENT), "left").select("_id", "_kept", rest("text", "_lines").alias("_rest"))
     return joined.select(F.col("_id").alias(id_column), F.col("_rest.text").cast("string").alias("text"), "_rest.n_lines", "_rest.n_removed", *(f"_kept.{column}" for column in keep))
