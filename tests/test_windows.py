@@ -113,7 +113,7 @@ def _mixed_rows():
 
 def test_direct_and_pane_plans_agree(spark):
     df = events_frame(spark, _mixed_rows())
-    for size, period in [(600, 60), (90, 60), (30, 60), (600, 600)]:
+    for size, period in [(600, 60), (90, 60), (30, 60), (600, 600), (21600, 60), (7200, 60), (4020, 60)]:
         panes = Counter(tuple(r) for r in m.window_totals(df, size, period, plan="panes").collect())
         direct = Counter(tuple(r) for r in m.window_totals(df, size, period, plan="direct").collect())
         assert panes == direct

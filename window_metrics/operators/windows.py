@@ -15,6 +15,7 @@ Two physical plans compute the same result:
     (key, pane), so its cost does not grow with events per pane, and a hot key
     is collapsed by partial aggregation before any shuffle ("No Pane, No Gain",
     Li et al., SIGMOD Record 2005).
+    Windows of very many periods are merged from shorter ones (``part_size``).
 ``direct``
     Fan every event out to its windows and aggregate once.  One shuffle, but
     the fan-out multiplies raw rows; kept as a cross-check of the pane plan.
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 
 PANE = "pane_second"
 WINDOW_END = "window_end"
+#: Windows that hold a pane, up to which one step of copies is cheaper than two.
+MOST_COPIES = 60
 
 
 @dataclass(frozen=True)
@@ -109,6 +112,20 @@ def window_ends(second: Column, size: int | Column, period: int | Column) -> Col
     )
 
 
+def part_size(size: int, period: int) -> int:
+    """Length of the shorter windows that windows of ``size`` are merged from; ``size`` itself if none help.
+
+    A window of ``n`` periods is made of ``n / k`` windows of ``k`` periods that
+    follow each other, so a pane is copied ``k`` times and each of those windows
+    ``n / k`` times, instead of every pane ``n`` times.
+    """
+    count, rest = divmod(size, period)
+    if rest or count <= MOST_COPIES:
+        return size
+    each = next(k for k in range(math.isqrt(count), 0, -1) if count % k == 0)
+    return each * period if each > 1 else size
+
+
 def assign_windows(
     events: DataFrame,
     size: int | Column,
@@ -154,9 +171,16 @@ def aggregate_windows(
     pane_c = _as_long(pane)
     sec = F.col(second)
     panes = events.groupBy(*keys, (sec - F.pmod(sec, pane_c)).alias(PANE)).agg(*[m.first() for m in measures])
-    fanned = panes.select(
-        *keys,
-        F.explode(window_ends(F.col(PANE), size, period)).alias(WINDOW_END),
-        *[m.name for m in measures],
-    )
-    return fanned.groupBy(*keys, WINDOW_END).agg(*[m.merge() for m in measures])
+
+    def merged(parts: DataFrame, ends: Column) -> DataFrame:
+        fanned = parts.select(*keys, F.explode(ends).alias(WINDOW_END), *[m.name for m in measures])
+        return fanned.groupBy(*keys, WINDOW_END).agg(*[m.merge() for m in measures])
+
+    if isinstance(size, Column) or isinstance(period, Column):
+        return merged(panes, window_ends(F.col(PANE), size, period))
+    part = part_size(size, period)
+    parts = merged(panes, window_ends(F.col(PANE), part, period))
+    if part == size:
+        return parts
+    end = F.col(WINDOW_END)
+    return merged(parts, F.sequence(end, end + _as_long(size - part), _as_long(part)))
