@@ -39,6 +39,17 @@ def test_copies_are_found_and_clean_documents_left_alone(spark):
     assert all(row["score"] == 1 for row in found if row["item_id"] != 1)
 
 
+def test_widespread_edited_copies_are_found(spark):
+    rng = random.Random(3)
+    item = sentence(rng, 40)
+    edited = item.split()
+    edited[20] = "changed"
+    half = item.split()[:24]
+    texts = [item, *(f"{sentence(rng, 60)} {' '.join(edited)} {sentence(rng, 60)}" for _ in range(30)), *(f"{sentence(rng, 9)} {' '.join(half)}" for _ in range(300))]
+    found = {row["doc_id"]: row["score"] for row in contaminated(documents(spark, texts), items(spark, [item])).collect()}
+    assert found == {0: 1.0} | dict.fromkeys(range(1, 31), 0.95) | dict.fromkeys(range(31, 331), 0.6)
+
+
 def test_odd_and_no_rows(spark):
     whole = items(spark, [None, "", "one two", "same words here and two more"])
     assert contaminated(with_odd_ids(spark, ODD_TEXTS), whole).count() == 0

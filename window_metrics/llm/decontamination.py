@@ -1,15 +1,16 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
 Test items are few beside the corpus, so every task holds a bounded block of
-them and marks where a document shares an n-gram with one.  The passages
-around such seeds are joined to the items; passages whose seeds are all common
-in the corpus are left out, and the rest are aligned with the item word by
-word (Smith-Waterman), which also finds copies with words changed, added or
-lost.
+them and marks where a document shares an n-gram with one.  Every passage
+around such seeds is aligned with the item word by word (Smith-Waterman),
+which also finds copies with words changed, added or lost.  How often a seed
+or a copy is in the corpus plays no part.  Passages that hold too few of the
+item's words for the least score are not aligned, as they cannot reach it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -22,15 +23,13 @@ from window_metrics.llm.common import written
 #: Words of a seed, and the least alignment score, as a share of the item's words.
 SEED_WORDS = 5
 LEAST_SCORE = 0.5
-#: A seed is rare if it is in at most this many times as many documents as the item's rarest one that is in any.
-RARE = 10
 #: Bytes of test items that a task holds at once.
 BLOCK_BYTES = 32 << 20
 
 
-def alignment(item: list[bytes], passage: list[bytes]) -> float:
+def alignment(item: Sequence[Hashable], passage: Sequence[Hashable]) -> float:
     """The best local alignment: 1 for each equal word, -1 for each changed, added or lost, over the item's length."""
-    names: dict[bytes, int] = {}
+    names: dict[Hashable, int] = {}
     wanted = [names.setdefault(word, len(names)) for word in item]
     held = np.array([names.get(word, -1) for word in passage], np.int64)
     steps = np.arange(len(held) + 1)
@@ -45,38 +44,48 @@ def alignment(item: list[bytes], passage: list[bytes]) -> float:
 
 
 class Items:
-    """A block of test items and where each of their n-grams stands."""
+    """A block of test items and which of them hold each n-gram."""
 
-    def __init__(self, rows: list[tuple[int, bytes]], seed_words: int) -> None:
+    def __init__(self, rows: list[tuple[int, bytes]], seed_words: int, least_score: float) -> None:
         self.seed_words = seed_words
-        self.lengths = {number: len(text.split()) for number, text in rows}
+        self.least_score = least_score
         self.vocabulary: dict[bytes, int] = {}
-        self.places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        self.words: dict[int, np.ndarray] = {}
+        self.holders: dict[tuple[int, ...], list[int]] = {}
         for number, text in rows:
             words = [self.vocabulary.setdefault(word, len(self.vocabulary)) for word in text.split()]
-            for at in range(len(words) - seed_words + 1):
-                self.places.setdefault(tuple(words[at : at + seed_words]), []).append((number, at))
-
-    def passages(self, text: bytes) -> list[tuple[int, bytes, list[int]]]:
-        """(item, passage, places in the item of the seeds it holds) of a lower-cased text."""
+            self.words[number] = np.array(words, np.int32)
+            for seed in {tuple(words[at : at + seed_words]) for at in range(len(words) - seed_words + 1)}:
+                self.holders.setdefault(seed, []).append(number)
+
+    def score(self, item: int, passage: list[int]) -> float:
+        """The alignment's score, or 0 if the passage holds too few of the item's words for the least one."""
+        words, held = self.words[item].tolist(), set(passage)
+        reachable = sum(word in held for word in words) / len(words)
+        return alignment(words, passage) if reachable >= self.least_score else 0.0
+
+    def copies(self, text: bytes) -> list[tuple[int, float, bytes]]:
+        """(item, score, passage) of the copies in a lower-cased text."""
         words = text.split()
         known = np.fromiter((self.vocabulary.get(word, -1) for word in words), np.int64, len(words))
         runs = np.cumsum(np.concatenate([[0], known < 0]))
         n = self.seed_words
-        found: dict[int, list[tuple[int, int]]] = {}
-        for at in np.flatnonzero(runs[n:] == runs[:-n]) if len(words) >= n else ():
-            for item, place in self.places.get(tuple(known[at : at + n].tolist()), ()):
-                found.setdefault(item, []).append((int(at), place))
+        found: dict[int, list[int]] = {}
+        for at in np.flatnonzero(runs[n:] == runs[:-n]).tolist() if len(words) >= n else ():
+            for item in self.holders.get(tuple(known[at : at + n].tolist()), ()):
+                found.setdefault(item, []).append(at)
         result = []
         for item, seeds in found.items():
-            length = self.lengths[item]
-            group = [seeds[0]]
-            for seed in [*seeds[1:], (1 << 62, 0)]:
-                if seed[0] - group[-1][0] > length:  # too far away for the same copy
-                    start = max(0, group[0][0] - length)
-                    result.append((item, b" ".join(words[start : group[-1][0] + n + length]), sorted({place for _, place in group})))
-                    group = []
-                group.append(seed)
+            length = len(self.words[item])
+            first = last = seeds[0]
+            for seed in [*seeds[1:], 1 << 62]:
+                if seed - last > length:  # too far away for the same copy
+                    start, end = max(0, first - length), last + n + length
+                    score = self.score(item, known[start:end].tolist())
+                    if score >= self.least_score:
+                        result.append((item, score, b" ".join(words[start:end])))
+                    first = seed
+                last = seed
         return result
 
 
@@ -94,25 +103,16 @@ def contaminated(
     blocks = 1 + (items.agg(F.sum(F.octet_length("_words"))).first()[0] or 0) // BLOCK_BYTES
     text = F.lower(F.coalesce(text_column, F.lit(""))).cast("binary")
 
-    def seeded(block: int) -> DataFrame:
+    def copied(block: int) -> DataFrame:
         rows = items.filter(F.pmod("_number", F.lit(blocks)) == block).select("_number", "_words").collect()
-        held = Items([(number, bytes(words)) for number, words in rows], seed_words)
-
-        @F.pandas_udf("array<struct<_number: long, passage: binary, seeds: array<int>>>")
-        def passages(texts: pd.Series) -> pd.Series:
-            return pd.Series([held.passages(text) for text in texts], dtype=object)
-
-        return docs.select(F.col(id_column).alias("_doc"), F.explode(passages(text)).alias("_found")).select("_doc", "_found.*")
+        held = Items([(number, bytes(words)) for number, words in rows], seed_words, least_score)
 
-    found = written(reduce(DataFrame.unionByName, map(seeded, range(blocks))), "seeded-passages")
-    counts = found.select("_number", F.explode("seeds").alias("_seed")).groupBy("_number", "_seed").count()
-    rare = counts.groupBy("_number").agg((F.min("count") * RARE).alias("_most"), F.map_from_entries(F.collect_list(F.struct("_seed", "count"))).alias("_counts"))
+        @F.pandas_udf("array<struct<_number: long, score: double, passage: binary>>")
+        def copies(texts: pd.Series) -> pd.Series:
+            return pd.Series([held.copies(text) for text in texts], dtype=object)
 
-    @F.pandas_udf("double")
-    def score(words: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series([alignment(item.split(), passage.split()) for item, passage in zip(words, texts)], dtype=float)
+        return docs.select(F.col(id_column).alias("_doc"), F.explode(copies(text)).alias("_found")).select("_doc", "_found.*")
 
-    seeds = found.join(rare, "_number").filter(F.exists("seeds", lambda seed: F.col("_counts")[seed] <= F.col("_most")))
-    scored = seeds.join(items, "_number").select("_doc", "_item", "passage", score("_words", "passage").alias("score")).filter(F.col("score") >= least_score)
-    best = scored.groupBy("_doc", "_item").agg(F.max(F.struct("score", "passage")).alias("_best"))
+    found = written(reduce(DataFrame.unionByName, map(copied, range(blocks))), "test-copies")
+    best = found.join(items.select("_number", "_item"), "_number").groupBy("_doc", "_item").agg(F.max(F.struct("score", "passage")).alias("_best"))
     return best.select(F.col("_doc").alias(id_column), F.col("_item").alias(item_column), "_best.score", F.col("_best.passage").cast("string").alias("passage"))
