@@ -23,6 +23,14 @@ def test_shards_match_the_mixture_and_have_equal_counts(spark):
         assert all(abs(mixture[shard, source] - count / 7) <= 2 for shard in range(7))
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    sources = ["large"] * 1200 + [f"single {i}" for i in range(600)] + [f"pair {i // 2}" for i in range(600)]
+    rows = interleaved_shards(documents(spark, ["text"] * len(sources), sources), 8).collect()
+    for kind, expected in {"large": 150, "single": 75, "pair": 75}.items():
+        held = Counter(row["shard"] for row in rows if sources[row["doc_id"]].startswith(kind))
+        assert all(abs(held[shard] - expected) < 35 for shard in range(8)), kind
+
+
 @pytest.mark.parametrize("texts", [[], ["one"], ODD_TEXTS])
 def test_few_and_odd_rows(spark, texts):
     rows = interleaved_shards(with_odd_ids(spark, texts), 3).collect()

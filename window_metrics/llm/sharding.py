@@ -1,7 +1,9 @@
 """Sharding by proportional stratified interleaving.
 
 Every source's rows are shuffled with a seed and spread evenly over the whole
-order: row ``r`` of a source with ``n`` rows stands at ``(r + 1/2) / n``.
+order: row ``r`` of a source with ``n`` rows stands at ``(r + offset) / n``.
+The offset, from 0 to 1, is drawn for each source, so that sources of one or a
+few rows are spread over the whole order as well.
 Sorting all rows by that fraction mixes the sources in proportion everywhere,
 so equal cuts of the order are shards that all match the corpus's mixture, to
 within a row per source at either end.
@@ -35,7 +37,7 @@ def interleaved_shards(docs: DataFrame, shards: int, *, seed: int = 0, id_column
     ).withColumn("_random", unit_hash("_id", "text_crc32", seed=seed))
     sizes = light.groupBy("_source").agg(F.count(F.lit(1)).alias("_of"))
     within = ranked(light, rows, ["_source"], "_random", ["_id", "text_crc32", "size"], "_rank")
-    spread = within.join(sizes, "_source").withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_of"))
+    spread = within.join(sizes, "_source").withColumn("_fraction", (F.col("_rank") + unit_hash("_source", seed=seed)) / F.col("_of"))
     order = ranked(spread, rows, [], "_fraction", ["_random", "_id", "_source", "_rank"], "_position")
     return order.withColumn("shard", F.expr(f"int((_position * {shards}) div {max(1, rows)})")).select(
         F.col("_id").alias(id_column),
