@@ -35,6 +35,7 @@ def test_phrases_are_found_wherever_their_words_stand(spark):
         ("This work is licensed under the GNU General Public License, version 3.", "gpl-3"),
         ("Shared under CC-BY-SA 4.0", "cc-by-sa"),
         ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
+        ("Released under the Expat License", "mit"),
         ("see https://creativecommons.org/licenses/by-nc-nd/4.0/", "cc-by-nc-nd"),
         ("The Mozilla Public License 2.0 or the zlib License", "mpl-2,zlib"),
         ("Permission is hereby granted, free\nof charge, to any person obtaining a copy", "mit"),

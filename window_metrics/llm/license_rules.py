@@ -24,7 +24,8 @@ class Rule(NamedTuple):
 
 #: label | keyword that the title holds | SPDX ids | address | title; a dash stands for none.
 LICENSES = r"""
-mit | mit | mit | opensource\.org/licenses/mit | (?:mit|expat) licen[cs]e
+mit | mit | mit | opensource\.org/licenses/mit | mit licen[cs]e
+mit | expat | - | - | expat licen[cs]e
 mit-0 | mit no attribution | mit-0 | opensource\.org/license/mit-0 | mit no attribution
 apache-2 | apache | apache-2\.0 | apache\.org/licenses/license-2\.0 | apache (?:software )?licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?
 apache-1.1 | apache | apache-1\.1 | apache\.org/licenses/license-1\.1 | apache (?:software )?licen[cs]e,? (?:version |v\.? ?)?1\.1
