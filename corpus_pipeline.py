@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_metrics.llm import decontamination, line_dedup, packing, quality, simhash
-from window_metrics.llm.common import load, written
+from window_metrics.llm.common import load, utf8, written
 from window_metrics.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 
 
@@ -27,15 +27,25 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, that with the smallest id stays.  Rows with one id stay or go together; those without one stay."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    """Of near-duplicates, that with the smallest id stays; one without an id only if none has one.
+
+    Ids may be repeated, so rows are numbered, and the numbers written with them so that they stay the same.
+    """
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", F.xxhash64("row.text").alias("hash"), "number")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "row.text"), shingle=3, max_bits=2, id_column="key")
+    gone = groups.filter("component_id.number <> key.number").select("key.number")
+    return rows.join(gone, "number", "left_anti").select("row.*")
 
 
 def untested_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold a copy of a benchmark item go."""
-    found = decontamination.contaminated(docs, load(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold a copy of a benchmark item go.
+
+    That depends on their texts alone, so they are known by these: ids may be null or repeated.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.md5(utf8("text")).alias("digest"))
+    found = decontamination.contaminated(rows.select("digest", "row.text"), load(spark, folder, "benchmark"), id_column="digest")
+    return rows.join(found.select("digest"), "digest", "left_anti").select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 import os
+import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from corpus_texts import sentence
 from window_metrics.llm.common import load, written
 
 
@@ -27,3 +30,21 @@ def test_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = written(stage(spark, docs, folder), "stage")
     assert docs.count() == 0
+
+
+def table(spark, rows):
+    """(id, text) rows as a documents table."""
+    return spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars int")
+
+
+def test_null_and_repeated_ids_do_not_decide_what_goes(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rng = random.Random(4)
+    copied, single, clean = (sentence(rng, 80) for _ in range(3))
+    docs = table(spark, [(None, copied), (7, copied), (7, copied), (7, single), (9, copied), (None, clean), (None, clean)])
+    kept = corpus_pipeline.single_documents(spark, docs, folder).collect()
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter([(7, copied), (7, single), (None, clean)])
+    item = max((row["text"] for row in load(spark, folder, "benchmark").collect()), key=len)
+    docs = table(spark, [(None, f"{clean} {item}"), (7, item), (7, single), (None, clean)])
+    kept = corpus_pipeline.untested_documents(spark, docs, folder).collect()
+    assert {(row["doc_id"], row["text"]) for row in kept} == {(7, single), (None, clean)}
