@@ -22,8 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that resemble an earlier one go; documents stay, if only with an empty text."""
-    rest = line_dedup.without_repeated_lines(docs, keep=["lang", "source"])
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    others = F.struct(*(column for column in docs.columns if column != "text"))
+    rest = line_dedup.without_repeated_lines(docs.select("doc_id", "text", others.alias("others")), keep=["others"])
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return rest.select(*(changed.get(column, F.col(f"others.{column}")).alias(column) for column in docs.columns))
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_texts import sentence
@@ -48,3 +49,15 @@ def test_null_and_repeated_ids_do_not_decide_what_goes(spark, data_dir):
     docs = table(spark, [(None, f"{clean} {item}"), (7, item), (7, single), (None, clean)])
     kept = corpus_pipeline.untested_documents(spark, docs, folder).collect()
     assert {(row["doc_id"], row["text"]) for row in kept} == {(7, single), (None, clean)}
+
+
+def test_all_columns_pass_through_the_stages(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rng = random.Random(5)
+    texts = [f"{sentence(rng, 80)}." for _ in range(3)]
+    extra = {"n_lines": F.lit("own"), "n_removed": F.col("doc_id") * 2, "others": F.lit(1), "row": F.lit(2), "number": F.lit(3), "digest": F.lit(4)}
+    docs = table(spark, list(enumerate(texts))).withColumns(extra)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.dtypes == docs.dtypes, name
+        assert sorted(kept.collect()) == sorted(docs.collect()), name
