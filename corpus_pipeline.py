@@ -51,9 +51,9 @@ def untested_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where the tokens of the remaining documents stand in training sequences."""
+    """The token ids of the remaining documents, and where they stand in training sequences."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.packed(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

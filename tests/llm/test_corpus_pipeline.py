@@ -1,6 +1,6 @@
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_texts import sentence
 from window_metrics.llm.common import load, written
+from window_metrics.llm.queries import SEQUENCE_TOKENS, tokenizer_file
+from window_metrics.llm.tokens import id_bytes, word_cache
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -33,6 +35,21 @@ def test_no_documents(spark, data_dir):
     assert docs.count() == 0
 
 
+def test_sequences_hold_the_tokens_of_all_documents(spark, data_dir):
+    rng = random.Random(6)
+    texts = [sentence(rng, words) for words in (3, 40, 500, 3000)]
+    rows = corpus_pipeline.training_sequences(spark, table(spark, list(enumerate(texts))), data_dir).collect()
+    sequences = defaultdict(bytes)
+    for row in sorted(rows, key=lambda row: (row["sequence_id"], row["offset"])):
+        assert len(sequences[row["sequence_id"]]) == 4 * row["offset"]
+        sequences[row["sequence_id"]] += row["ids"]
+    assert all(len(ids) <= 4 * SEQUENCE_TOKENS for ids in sequences.values())
+    cache = word_cache(tokenizer_file("word_bpe_49k.json"), id_bytes)
+    for number, text in enumerate(texts):
+        pieces = sorted((row["piece"], sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]) for row in rows if row["doc_id"] == number)
+        assert b"".join(ids for _, ids in pieces) == b"".join(cache.look_up(text.encode().split())) + bytes(4)
+
+
 def table(spark, rows):
     """(id, text) rows as a documents table."""
     return spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars int")
