@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from window_metrics.llm import decontamination, licenses, line_dedup, packing, quality, repeats, sharding, simhash, token_counts, warc
+from window_metrics.llm import decontamination, licenses, line_dedup, minhash, packing, quality, repeats, sharding, simhash, token_counts, warc
 from window_metrics.llm.common import load
 from window_metrics.plans.workspace import fresh_folder
 
@@ -47,6 +47,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(load(spark, folder, "documents"), shingle=3, max_bits=2)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with almost the same word shingles, and whether it stays."""
+    return minhash.near_duplicates(load(spark, folder, "documents"), shingle=3, similar=85)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict for every document."""
     return quality.quality(load(spark, folder, "documents"))
