@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from window_metrics.llm import decontamination, licenses, line_dedup, minhash, packing, quality, repeats, sharding, simhash, token_counts, warc
+from window_metrics.llm import decontamination, licenses, line_dedup, minhash, packing, quality, repeats, sharding, simhash, token_counts, warc, whitening
 from window_metrics.llm.common import load
 from window_metrics.plans.workspace import fresh_folder
 
@@ -84,3 +84,9 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that resemble an earlier one."""
     return line_dedup.without_repeated_lines(load(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's entries along the eight largest principal components."""
+    rows = whitening.whitened(load(spark, folder, "embeddings"), most=8)
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))
