@@ -8,6 +8,8 @@ null for that field alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
 _CLOSES_OBJECT = r"\}[ \t\r\n]*$"
 
+# Name of the number that follows an object, to tell that nothing else does.
+_MARK = "_mark_after_object"
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes viewed as text, byte for byte (no replacement of bad UTF-8)."""
@@ -26,11 +31,24 @@ def is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(text)
 
 
-def parse_object(text: Column) -> Column:
+def _last_values(text: Column, names: Iterable[str]) -> Column:
+    """The members ``names`` of the JSON object in ``text``, the last one where a key is repeated; null as in ``parse_object``."""
+    mark = F.xxhash64(text)
+    schema = f"array<struct<{', '.join(f'{name} variant' for name in names)}, {_MARK} bigint>>"
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":'), mark.cast("string"), F.lit("}]"))
+    alone = F.transform(
+        F.array(F.from_json(listed, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})),
+        lambda both: F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[_MARK] == mark), F.to_variant_object(F.get(both, F.lit(0)))),
+    )
+    return alone[0]
+
+
+def parse_object(text: Column, names: Iterable[str]) -> Column:
     """The JSON object held in ``text`` as a variant, or null.
 
     Null for malformed JSON, blank text, a top-level value that is not an
-    object (array, string, number) and an object followed by other text.
+    object (array, string, number) and an object followed by other text.  An
+    object that repeats a key has only its members ``names``, each with its last value.
     """
     # The parser ignores what follows a value.  In a list with the text's own hash as the second
     # element, anything after the object breaks the list or moves the hash.
@@ -40,7 +58,8 @@ def parse_object(text: Column) -> Column:
         F.array(listed),
         lambda both: F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant")),
     )[0]
-    return F.when(text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT), alone)
+    # The parser for variants refuses repeated keys, so what it returns nothing for is parsed once more.
+    return F.when(text.rlike(_OPENS_OBJECT) & text.rlike(_CLOSES_OBJECT), F.coalesce(alone, _last_values(text, names)))
 
 
 def _member(obj: Column, name: str) -> Column:

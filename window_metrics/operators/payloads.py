@@ -15,9 +15,9 @@ Reasons, in the order they are checked:
 ``bad_nr_words``    delivered events only: nr_words missing, null or not a JSON integer
 ``zero_duration``   delivered events only: duration is 0
 
-The moving average needs the first four to pass; the per-client metrics need
-the first two for every payload and all six for delivered events, and ignore
-the fields of other events.
+The archive needs the first three to pass, the moving average the first four;
+the per-client metrics need the first two for every payload and all six for
+delivered events, and ignore the fields of other events.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from window_metrics.schema import DELIVERED, EVENT_FIELDS, INTEGER_FIELDS, TEXT_
 
 MOVING_AVERAGE = "moving_average"
 CLIENT_METRICS = "client_metrics"
+ARCHIVE = "archive"
 
 _UTF8 = "_payload_utf8"
 _OBJ = "_payload_object"
@@ -65,7 +66,7 @@ def inspect_payloads(
     """
     text = _as_text(payloads, value)
     staged = payloads.select(*payloads.columns, is_utf8(text).alias(_UTF8))
-    staged = staged.select(*staged.columns, F.when(F.col(_UTF8), parse_object(text)).alias(_OBJ))
+    staged = staged.select(*staged.columns, F.when(F.col(_UTF8), parse_object(text, EVENT_FIELDS)).alias(_OBJ))
     obj = F.col(_OBJ)
     fields = [json_string(obj, name).alias(name) for name in TEXT_FIELDS]
     fields += [json_integer(obj, name).alias(name) for name in INTEGER_FIELDS]
@@ -100,7 +101,7 @@ def _computed_once(df: DataFrame) -> DataFrame:
 
 
 def first_failure(job: str | None = None) -> Column:
-    """Reason the payload stops ``job`` (``moving_average`` or ``client_metrics``),
+    """Reason the payload stops ``job`` (``archive``, ``moving_average`` or ``client_metrics``),
     or for ``None`` the first of all checks; null when it passes.
 
     Expects the columns added by :func:`inspect_payloads`.
@@ -110,6 +111,8 @@ def first_failure(job: str | None = None) -> Column:
     delivered = F.col("is_delivered")
     zero = F.col("duration") == F.lit(0)
     reason = F.when(~utf8, F.lit("not_utf8")).when(~obj, F.lit("not_json_object"))
+    if job == ARCHIVE:
+        return reason.when(~ts_ok, F.lit("bad_timestamp"))
     if job == MOVING_AVERAGE:
         return reason.when(~ts_ok, F.lit("bad_timestamp")).when(~dur_ok, F.lit("bad_duration"))
     if job == CLIENT_METRICS:

@@ -96,20 +96,23 @@ def _as_long(value: int | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(int(value)).cast("long")
 
 
-def window_ends(second: Column, size: int | Column, period: int | Column) -> Column:
-    """Array of the end seconds of every window holding epoch second ``second``.
+def end_range(second: Column, size: int | Column, period: int | Column) -> tuple[Column, Column]:
+    """End seconds of the first and the last window holding epoch second ``second``.
 
     The windows holding ``t`` start at the multiples of ``period`` in
-    ``(t - size, t]``; the array is null when there are none (``t`` in a gap).
+    ``(t - size, t]``.  Where there are none (``t`` in a gap), the first end is after the last.
     Only ``pmod`` arithmetic on longs is used, so instants before 1970 work.
     """
     size_c, period_c = _as_long(size), _as_long(period)
     first_start = (second - size_c) - F.pmod(second - size_c, period_c) + period_c
     last_start = second - F.pmod(second, period_c)
-    return F.when(
-        first_start <= last_start,
-        F.sequence(first_start + size_c, last_start + size_c, period_c),
-    )
+    return first_start + size_c, last_start + size_c
+
+
+def window_ends(second: Column, size: int | Column, period: int | Column) -> Column:
+    """Array of the end seconds of every window holding epoch second ``second``; null when there are none."""
+    first, last = end_range(second, size, period)
+    return F.when(first <= last, F.sequence(first, last, _as_long(period)))
 
 
 def part_size(size: int, period: int) -> int:

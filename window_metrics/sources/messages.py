@@ -43,7 +43,7 @@ def decode_metric_messages(messages: DataFrame, value: str = "value") -> DataFra
     """
     text = payload_text(F.col(value))
     others = [c for c in messages.columns if c != value]
-    staged = messages.select(*others, F.when(is_utf8(text), parse_object(text)).alias("_metrics"))
+    staged = messages.select(*others, F.when(is_utf8(text), parse_object(text, CLIENT_METRICS_COLUMNS)).alias("_metrics"))
     o = F.col("_metrics")
     readers = {
         "client_name": json_string,

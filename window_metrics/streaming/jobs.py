@@ -21,7 +21,7 @@ there and stops (the stages then run one after the other),
 from __future__ import annotations
 
 from contextlib import contextmanager
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -206,12 +206,14 @@ def start_rows_job(
     trigger: Mapping[str, object] = DRAIN,
     sink_format: str = "parquet",
     sink_options: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
     state_store: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a result stream to a table folder, checkpointed for exactly-once restarts,
     or to what ``sink_format`` and ``sink_options`` name.
 
+    ``partition_by`` names columns that a file sink makes folders of.
     ``state_store`` names a state store provider class for this query, such
     as :data:`ROCKSDB_STATE` for jobs whose open windows outgrow the heap;
     ``state_partitions`` sets how many partitions hold its window state.
@@ -224,6 +226,8 @@ def start_rows_job(
     with _starting_with(rows.sparkSession, settings):
         options = {"path": sink, **(sink_options or {})}
         writer = message_sink(rows, checkpoint, sink_format=sink_format, **options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         return writer.trigger(**trigger).start()
 
 
