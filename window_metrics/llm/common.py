@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import pandas as pd
 import zstandard
@@ -25,6 +26,10 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+#: Tables that the innermost running ``distilled`` has to delete.
+_passing: ContextVar[list[str] | None] = ContextVar("passing tables", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
@@ -33,10 +38,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def distilled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, written; the tables that were written on the way are deleted.
+
+    Nothing but the result may be read from them afterwards.
+    """
+    outer = _passing.set([])
+    try:
+        made = build()
+        passing = _passing.get()
+    finally:
+        _passing.reset(outer)
+    result = written(made, name)
+    jvm = result.sparkSession.sparkContext._jvm
+    for path in passing:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(result.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def utf8(text: str | Column) -> Column:
     """The text's UTF-8 bytes; a null text is empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -3,22 +3,23 @@
 ``LICENSES`` names each licence once: label, SPDX ids, address and title
 patterns.  Every entry yields ordered rules of falling priority: a machine
 tag, a canonical address, a statement that grants the licence by name, and the
-bare title.  ``NOTICES`` adds wording that belongs to one licence only.
+bare title.  ``NOTICES`` adds wording of the licences themselves.
 Patterns match lower-cased text in which every run of white space is one
 space.  Repetition is always bounded, so a scan takes linear time.
 """
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
+import regex
+
 
 class Rule(NamedTuple):
     label: str
     priority: int
     keyword: str
-    pattern: re.Pattern[str]
+    pattern: regex.Pattern[str]
     weight: float
 
 
@@ -69,6 +70,7 @@ ms-pl | microsoft public | ms-pl | opensource\.org/licenses/ms-pl | microsoft pu
 bsl-1.1 | business source | busl-1\.1 | mariadb\.com/bsl11 | business source licen[cs]e
 sspl | server side public | sspl-1\.0 | mongodb\.com/licensing/server-side-public-license | server side public licen[cs]e
 elastic-2 | elastic licen | elastic-2\.0 | elastic\.co/licensing/elastic-license | elastic licen[cs]e 2(?:\.0)?
+ecl-2 | educational community | ecl-2\.0 | opensource\.org/licenses/ecl-2\.0 | educational community licen[cs]e,? (?:version |v\.? ?)?2(?:\.0)?
 openrail-m | rail | (?:bigscience-)?openrail-m | - | (?:creativeml )?open ?rail(?:-m|\+\+-m)? licen[cs]e
 ogl-3 | open government | ogl-uk-3\.0 | nationalarchives\.gov\.uk/doc/open-government-licence/version/3 | open government licen[cs]e
 cc0 | cc0 | cc0-1\.0 | creativecommons\.org/publicdomain/zero/1\.0 | \bcc0\b
@@ -87,19 +89,21 @@ cc-by-nc-nd | cc | cc-by-nc-nd-[1-4]\.[05] | creativecommons\.org/licenses/by-nc
 cc-by-nc-nd | creative commons | - | - | creative commons attribution[ -]non-?commercial[ -]no ?deriv[a-z]{0,8}\b
 """
 
-#: label | keyword | pattern of wording that only this licence uses.
+#: label | keyword | pattern of wording.  Licences share sentences, so a pattern spans all that tells one from the others.
 NOTICES = r"""
 mit | free of charge | permission is hereby granted, free of charge, to any person obtaining a copy
 mit | merge, publish | to use, copy, modify, merge, publish, distribute, sublicense,? and/or sell copies
 isc | with or without fee | permission to use, copy, modify,? and/?(?:or)? distribute this software for any purpose with or without fee
-bsd-3 | endorse or promote | neither the name of .{1,80}? nor the names of its contributors may be used to endorse or promote
-bsd-4 | advertising materials | all advertising materials mentioning features or use of this software must display
 bsd-2 | binary forms | redistribution and use in source and binary forms, with or without modification, are permitted
+bsd-3 | endorse or promote | (?:redistribution and use in source and binary forms.{0,900}?)?neither the name of .{1,80}? nor the names of its contributors may be used to endorse or promote
+bsd-4 | advertising materials | (?:redistribution and use in source and binary forms.{0,900}?)?all advertising materials mentioning features or use of this software must display(?:.{0,600}?endorse or promote products)?
 zlib | express or implied warranty | this software is provided 'as-is', without any express or implied warranty
-apache-2 | compliance with the license | you may not use this file except in compliance with the license
-gpl-2 | either version 2 | general public license .{0,80}?either version 2 of the license, or
-gpl-3 | either version 3 | general public license .{0,80}?either version 3 of the license, or
-gpl | general public | gnu general public licen[cs]e(?!,? ?(?:version|v\.? ?|as published)? ?[23])
+gpl-2 | either version 2 | gnu general public license as published .{0,60}?either version 2 of the license, or(?:.{0,600}?copy of the gnu general public license)?
+gpl-3 | either version 3 | gnu general public license as published .{0,60}?either version 3 of the license, or(?:.{0,600}?copy of the gnu general public license)?
+lgpl-2.1 | either version 2.1 | gnu lesser general public license as published .{0,60}?either version 2\.1 of the license, or(?:.{0,600}?copy of the gnu lesser general public license)?
+lgpl-3 | either version 3 | gnu lesser general public license as published .{0,60}?either version 3 of the license, or(?:.{0,600}?copy of the gnu lesser general public license)?
+agpl-3 | either version 3 | gnu affero general public license as published .{0,60}?either version 3 of the license, or(?:.{0,600}?copy of the gnu affero general public license)?
+gpl | general public | gnu general public licen[cs]e(?!,? ?(?:version|v\.? ?)? ?[23])
 lgpl | lesser general | gnu lesser general public licen[cs]e(?!,? ?(?:version|v\.? ?)? ?[23])
 mpl-2 | mozilla public | subject to the terms of the mozilla public license, v\. 2\.0
 bsl-1 | machine-executable | machine-executable object code generated by a source language processor
@@ -111,6 +115,8 @@ all-rights-reserved | all rights reserved | \ball rights reserved\b
 proprietary | confidential | proprietary and confidential|confidential and proprietary
 """
 
+#: Other ids that may stand before one in a machine tag.
+_ALTERNATIVES = r"(?:\(*[\w.+-]{1,40}\)* (?:or|and|with) \(*){0,9}"
 _GRANT = r"(?:licen[cs]ed|released|distributed|available|published|provided|shared|covered)(?: to you)? (?:under|by)(?: the)?(?: terms of(?: the)?)? "
 
 
@@ -123,7 +129,7 @@ def rules() -> list[Rule]:
     found = []
     for label, keyword, spdx, address, title in _fields(LICENSES):
         if spdx != "-":
-            found.append((label, 4, "spdx-license-identifier", rf"spdx-license-identifier: ?(?:{spdx})(?![\w.-])", 1.0))
+            found.append((label, 4, "spdx-license-identifier", rf"(?<=spdx-license-identifier: ?\(*{_ALTERNATIVES})(?:{spdx})(?![\w.-])", 1.0))
             found.append((label, 2, "licen", rf"\blicen[cs]e(?:d under)?[:=]? ?[\"'(]?(?:{spdx})(?![\w.-])", 0.9))
         if address != "-":
             host = address.partition("/")[0].replace("\\", "")
@@ -131,5 +137,5 @@ def rules() -> list[Rule]:
         found.append((label, 3, keyword, _GRANT + f"(?:{title})", 1.0))
         found.append((label, 1, keyword, title, 0.6))
     found += [(label, 3, keyword, pattern, 0.9) for label, keyword, pattern in _fields(NOTICES)]
-    made = [Rule(label, priority, keyword, re.compile(pattern), weight) for label, priority, keyword, pattern, weight in found]
+    made = [Rule(label, priority, keyword, regex.compile(pattern), weight) for label, priority, keyword, pattern, weight in found]
     return sorted(made, key=lambda rule: -rule.priority)

@@ -9,6 +9,7 @@ lies inside another of the same or a higher priority is suppressed, so
 from __future__ import annotations
 
 import functools
+import re
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,6 +28,10 @@ PHRASES = {
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+#: Signs that mark a line as a comment.
+_COMMENT = re.compile(rb"^[ \t]*(?:/?\*+/?|//+|#+|;+|--+|\.\.|%+)(?=[ \t\r\n]|$)", re.MULTILINE)
+
+
 class Detection(NamedTuple):
     start: int
     end: int
@@ -45,15 +50,20 @@ def _prefilter() -> tuple[ahocorasick.Automaton, list[list[Rule]]]:
     return automaton, list(by_keyword.values())
 
 
-def detections(text: str) -> list[Detection]:
-    """Detections in a lower-cased text with single spaces, none inside a stronger one, in text order."""
+def matches(text: str) -> list[Detection]:
+    """All matches of all rules whose keyword the text holds."""
     automaton, gated = _prefilter()
-    found = [
+    return [
         Detection(*match.span(), rule)
         for place in {place for _, place in automaton.iter(text)}
         for rule in gated[place]
         for match in rule.pattern.finditer(text)
     ]
+
+
+def detections(text: str) -> list[Detection]:
+    """Matches in a lower-cased text with single spaces, none inside another of the same or a higher priority, in text order."""
+    found = matches(text)
     # The widest comes first at each start, so whatever holds a detection has been seen before it.
     found.sort(key=lambda d: (d.start, -d.end, -d.rule.priority, d.rule.label))
     kept: list[Detection] = []
@@ -85,7 +95,7 @@ def scan(text: bytes) -> tuple:
     """The fields of ``scan_licenses`` for one text."""
     words = text.translate(_WORDS).split()
     places = phrase_places(b" ".join(words))
-    found = detections(b" ".join(text.lower().split()).decode("utf-8", "replace"))
+    found = detections(b" ".join(_COMMENT.sub(b"", text.lower()).split()).decode("utf-8", "replace"))
     base = {label for _, label in places}
     starts = [start for start, _ in places]
     return (

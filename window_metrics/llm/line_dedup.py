@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from window_metrics.llm.anchors import BYTES, powers, room
-from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, expanded, identified, other, squeezed, written
+from window_metrics.llm.common import DOCUMENT, SAME_DOCUMENT, distilled, expanded, identified, other, squeezed, written
 
 SHINGLE = 5
 #: The least similarity, in percent.
@@ -179,14 +179,17 @@ def without_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_c
             result.append(lines)
         return pd.Series(result, dtype=object)
 
-    rows = written(texts.select(*DOCUMENT, F.explode(named("text")).alias("_line")).select(*DOCUMENT, "_line.*"), "lines")
-    at = F.struct(*_LINE)
-    lines = rows.groupBy("name").agg(F.min(F.struct(at.alias("at"), "size", "prefix")).alias("_first"), F.count(F.lit(1)).alias("copies"))
-    lines = written(lines.select(F.monotonically_increasing_id().alias("number"), "name", "copies", "_first.*"), "distinct-lines")
-    similar = _similar_to_earlier(texts, lines).select("number", F.lit(True).alias("similar"))
-    gone = lines.join(similar, "number", "left").filter("similar or copies > 1").select("name", "at", F.coalesce("similar", F.lit(False)).alias("similar"))
-    removed = rows.join(gone, "name").filter(F.col("similar") | ~F.col("at").eqNullSafe(at))
-    removed = other(removed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("_lines")))
+    def repeated() -> DataFrame:
+        rows = written(texts.select(*DOCUMENT, F.explode(named("text")).alias("_line")).select(*DOCUMENT, "_line.*"), "lines")
+        at = F.struct(*_LINE)
+        lines = rows.groupBy("name").agg(F.min(F.struct(at.alias("at"), "size", "prefix")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+        lines = written(lines.select(F.monotonically_increasing_id().alias("number"), "name", "copies", "_first.*"), "distinct-lines")
+        similar = distilled(lambda: _similar_to_earlier(texts, lines), "similar-lines").select("number", F.lit(True).alias("similar"))
+        gone = lines.join(similar, "number", "left").filter("similar or copies > 1").select("name", "at", F.coalesce("similar", F.lit(False)).alias("similar"))
+        removed = rows.join(gone, "name").filter(F.col("similar") | ~F.col("at").eqNullSafe(at))
+        return removed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("_lines"))
+
+    removed = other(distilled(repeated, "repeated-lines"))
 
     @F.pandas_udf("text binary, n_lines int, n_removed int")
     def rest(values: pd.Series, places: pd.Series) -> pd.DataFrame:

@@ -79,6 +79,10 @@ def clean_lines(text: bytes) -> bytes:
     return b"\n".join(line for line in text.split(b"\n") if not line_fault(line))
 
 
+#: Place of the verdict among the fields of ``judge``.
+KEPT = 6
+
+
 def judge(text: bytes) -> tuple:
     """The fields of ``quality`` for one text."""
     words = text.split()
@@ -95,8 +99,8 @@ def judge(text: bytes) -> tuple:
         len(lines) - len(set(lines)),
         repeated,
         failed,
-        lost / held if held else 0.0,
         not failed and lost <= MOST_LOST * held,
+        lost / held if held else 0.0,
     )
 
 
@@ -106,11 +110,11 @@ def quality(docs: DataFrame, **columns: str) -> DataFrame:
     Words are runs between ASCII white space.  ``word_chars``: code points in
     words; ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines
     equal to an earlier one; ``n_repeat_words``: words in repeated windows;
-    ``base_failed``: too short or repetitive; ``lost_share``: share of bytes in
-    failed lines (0 if ``base_failed``); ``kept``: the verdict.  Null and empty texts have no words
-    and are not kept.
+    ``base_failed``: too short or repetitive; ``kept``: the verdict;
+    ``lost_share``: share of bytes in failed lines (0 if ``base_failed``).  Null
+    and empty texts have no words and are not kept.
     """
-    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, lost_share double, kept boolean"
+    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, lost_share double"
     return measured(docs, judge, schema, **columns)
 
 
@@ -119,7 +123,7 @@ def cleaned(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 
     @F.pandas_udf("binary")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([clean_lines(text) if judge(text)[-1] else None for text in texts], dtype=object)
+        return pd.Series([clean_lines(text) if judge(text)[KEPT] else None for text in texts], dtype=object)
 
     # Marked as non-deterministic so that the filter does not evaluate it a second time.
     once = clean.asNondeterministic()(utf8(text_column)).cast("string")

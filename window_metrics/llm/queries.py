@@ -34,7 +34,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and place in it; each shard matches the mixture of sources."""
     shards = sharding.interleaved_shards(load(spark, folder, "documents"), SHARDS)
-    return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

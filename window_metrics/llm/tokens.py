@@ -15,8 +15,8 @@ from typing import Any
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a cache holds before it starts anew, and the length up to which it keeps one.
-MOST_WORDS = 200_000
+#: Words in each half of a cache, and the length up to which it keeps one.
+MOST_WORDS = 300_000
 LONGEST_WORD = 200
 
 
@@ -26,7 +26,11 @@ def id_bytes(ids: np.ndarray) -> bytes:
 
 
 class WordCache:
-    """What ``keep`` takes from the ids of each word."""
+    """What ``keep`` takes from the ids of each word.
+
+    When the newer half is full it becomes the older one, and what that held is
+    forgotten.  Words looked up again move to the newer half, so common words stay.
+    """
 
     def __init__(self, path: str, keep: Callable[[np.ndarray], Any]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -38,6 +42,7 @@ class WordCache:
         self._separator = token.content
         self._keep = keep
         self._known: dict[str | bytes, Any] = {}
+        self._older: dict[str | bytes, Any] = {}
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([self._separator.join(texts)], add_special_tokens=False)
@@ -54,8 +59,10 @@ class WordCache:
     def look_up(self, words: Sequence[str] | Sequence[bytes]) -> list:
         new = set(words).difference(self._known)
         if len(self._known) + len(new) > MOST_WORDS:
-            self._known, new = {}, set(words)
-        ordered = list(new)
+            self._known, self._older, new = {}, self._known, set(words)
+        again = [word for word in new if word in self._older]
+        self._known.update((word, self._older[word]) for word in again)
+        ordered = list(new.difference(again))
         if ordered:
             texts = [word.decode("utf-8", "replace") if isinstance(word, bytes) else word for word in ordered]
             self._known.update(zip(ordered, map(self._keep, self._encoded(texts)), strict=True))
