@@ -50,6 +50,35 @@ def test_widespread_edited_copies_are_found(spark):
     assert found == {0: 1.0} | dict.fromkeys(range(1, 31), 0.95) | dict.fromkeys(range(31, 331), 0.6)
 
 
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    rng = random.Random(6)
+    tests = [sentence(rng, words) for words in (9, 15, 40, 40, 59)]
+    texts = []
+    for number in range(200):
+        words = rng.choice(tests).split()
+        if number < 20:  # evenly spread changes leave the shortest equal runs
+            words = [f"new{at}" if at % (3 + number % 3) == 2 else word for at, word in enumerate(words)]
+        for _ in range(rng.randrange(1 + len(words) // 3) if number >= 20 else 0):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([["changed"], [], ["added", words[at]]])
+        texts.append(f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}")
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(tests):
+            score = alignment(item.split(), text.split())
+            if score >= 0.5:
+                expected[i, j] = score
+    found = {(row["doc_id"], row["item_id"]): row["score"] for row in contaminated(documents(spark, texts), items(spark, tests)).collect()}
+    assert found == expected
+    assert 50 < len(found) < 200
+
+
+def test_short_items_match_whole(spark):
+    texts = ["one two three four", "zero one two three four five six", "one two three", "one two x three four"]
+    found = contaminated(documents(spark, texts), items(spark, ["one two three four", "two three", "one two"])).collect()
+    assert {(row["doc_id"], row["item_id"], row["score"]) for row in found} == {(0, 0, 1.0), (1, 0, 1.0)}
+
+
 def test_odd_and_no_rows(spark):
     whole = items(spark, [None, "", "one two", "same words here and two more"])
     assert contaminated(with_odd_ids(spark, ODD_TEXTS), whole).count() == 0

@@ -6,6 +6,11 @@ around such seeds is aligned with the item word by word (Smith-Waterman),
 which also finds copies with words changed, added or lost.  How often a seed
 or a copy is in the corpus plays no part.  Passages that hold too few of the
 item's words for the least score are not aligned, as they cannot reach it.
+
+Seeds of three words find every copy of an item of more than eight words that
+reaches a score of a half with words changed or lost: at most a quarter of its
+words are, so three equal ones stand together somewhere.  Copies with a word
+added after every second one have no such run and are missed.
 """
 
 from __future__ import annotations
@@ -21,7 +26,9 @@ from pyspark.sql import functions as F
 from window_metrics.llm.common import written
 
 #: Words of a seed, and the least alignment score, as a share of the item's words.
-SEED_WORDS = 5
+SEED_WORDS = 3
+#: Items of up to this many words are only matched whole, since parts of them are common wording.
+SHORT_WORDS = 8
 LEAST_SCORE = 0.5
 #: Bytes of test items that a task holds at once.
 BLOCK_BYTES = 32 << 20
@@ -47,15 +54,19 @@ class Items:
     """A block of test items and which of them hold each n-gram."""
 
     def __init__(self, rows: list[tuple[int, bytes]], seed_words: int, least_score: float) -> None:
-        self.seed_words = seed_words
         self.least_score = least_score
         self.vocabulary: dict[bytes, int] = {}
         self.words: dict[int, np.ndarray] = {}
         self.holders: dict[tuple[int, ...], list[int]] = {}
+        self.seed_lengths: set[int] = set()
         for number, text in rows:
             words = [self.vocabulary.setdefault(word, len(self.vocabulary)) for word in text.split()]
             self.words[number] = np.array(words, np.int32)
-            for seed in {tuple(words[at : at + seed_words]) for at in range(len(words) - seed_words + 1)}:
+            if len(words) < seed_words:
+                continue
+            length = len(words) if len(words) <= SHORT_WORDS else seed_words
+            self.seed_lengths.add(length)
+            for seed in {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}:
                 self.holders.setdefault(seed, []).append(number)
 
     def score(self, item: int, passage: list[int]) -> float:
@@ -69,18 +80,18 @@ class Items:
         words = text.split()
         known = np.fromiter((self.vocabulary.get(word, -1) for word in words), np.int64, len(words))
         runs = np.cumsum(np.concatenate([[0], known < 0]))
-        n = self.seed_words
         found: dict[int, list[int]] = {}
-        for at in np.flatnonzero(runs[n:] == runs[:-n]).tolist() if len(words) >= n else ():
-            for item in self.holders.get(tuple(known[at : at + n].tolist()), ()):
-                found.setdefault(item, []).append(at)
+        for n in self.seed_lengths:
+            for at in np.flatnonzero(runs[n:] == runs[:-n]).tolist() if len(words) >= n else ():
+                for item in self.holders.get(tuple(known[at : at + n].tolist()), ()):
+                    found.setdefault(item, []).append(at)
         result = []
         for item, seeds in found.items():
             length = len(self.words[item])
             first = last = seeds[0]
             for seed in [*seeds[1:], 1 << 62]:
                 if seed - last > length:  # too far away for the same copy
-                    start, end = max(0, first - length), last + n + length
+                    start, end = max(0, first - length), last + 2 * length
                     score = self.score(item, known[start:end].tolist())
                     if score >= self.least_score:
                         result.append((item, score, b" ".join(words[start:end])))
@@ -94,8 +105,8 @@ def contaminated(
 ) -> DataFrame:
     """Documents that hold a copy of a test item: the two ids, the best ``score`` and the ``passage`` it is in.
 
-    Letters' case does not count.  Items of fewer than ``seed_words`` words are
-    no evidence and match nothing.  Null texts hold nothing; repeated items and
+    Letters' case does not count.  Items of up to ``SHORT_WORDS`` words match only
+    as a whole, and those of fewer than ``seed_words`` are no evidence and match nothing.  Null texts hold nothing; repeated items and
     documents are reported once per pair of ids.
     """
     items = benchmark.select(F.col(item_column).alias("_item"), F.lower(F.coalesce(text_column, F.lit(""))).cast("binary").alias("_words")).distinct()
