@@ -79,6 +79,10 @@ class Measure:
         combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}[self.kind]
         return combine(F.col(self.name)).alias(self.name)
 
+    def again(self) -> Measure:
+        """The measure over rows that already hold its partial results."""
+        return Measure(self.name, "sum" if self.kind == "count" else self.kind, self.name)
+
 
 def count_rows(name: str) -> Measure:
     return Measure(name, "count")
@@ -141,6 +145,12 @@ def assign_windows(
     return events.select(*others, F.explode(window_ends(F.col(second), size, period)).alias(out))
 
 
+def pane_totals(events: DataFrame, keys: Sequence[str], measures: Iterable[Measure], pane: int | Column, second: str = "event_second") -> DataFrame:
+    """Measures per key and pane; ``pane_second`` is the pane's first second."""
+    start = F.col(second) - F.pmod(F.col(second), _as_long(pane))
+    return events.groupBy(*keys, start.alias(PANE)).agg(*[m.first() for m in measures])
+
+
 def aggregate_windows(
     events: DataFrame,
     keys: Sequence[str],
@@ -171,9 +181,7 @@ def aggregate_windows(
         if isinstance(size, Column) or isinstance(period, Column):
             raise ValueError("pane width is needed when size or period vary by row")
         pane = math.gcd(int(size), int(period))
-    pane_c = _as_long(pane)
-    sec = F.col(second)
-    panes = events.groupBy(*keys, (sec - F.pmod(sec, pane_c)).alias(PANE)).agg(*[m.first() for m in measures])
+    panes = pane_totals(events, keys, measures, pane, second)
 
     def merged(parts: DataFrame, ends: Column) -> DataFrame:
         fanned = parts.select(*keys, F.explode(ends).alias(WINDOW_END), *[m.name for m in measures])
