@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from window_metrics.llm import warc
 from window_metrics.llm.warc import read_records, write_archives
 from window_metrics.plans.workspace import fresh_folder
 
@@ -38,6 +39,15 @@ def test_selected_records_and_whole_archives(spark):
     assert sum(gzip.decompress(row["content"]).count(b"WARC/1.1\r\n") for row in files) == 40
 
 
+def test_several_tasks_read_one_archive(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 500)
+    pages = [(i, "u", f"page {i} " * 30, "") for i in range(60)]
+    index, folder = archived(spark, pages)
+    records = read_records(index.coalesce(1), folder)
+    assert sorted((int(row["record_id"]), bytes(row["payload"]).decode()) for row in records.collect()) == [(i, html) for i, _, html, _ in pages]
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_odd_and_no_rows(spark):
     index, folder = archived(spark, [(None, None, None, None), (None, None, LONG, None), (1, "u", LONG, ""), (1, "u", LONG, "")])
     assert read_records(index, folder).groupBy("record_type").count().collect()

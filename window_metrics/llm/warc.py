@@ -25,6 +25,8 @@ LEAST_SHARED = 100
 #: Bytes between two records that are read along, and the most that one read fetches unless a record is larger.
 MOST_GAP = 65_536
 MOST_READ = 8 << 20
+#: Bytes of an archive that one task reads records from, about.
+TASK_BYTES = 16 << 20
 
 INDEX = "file string, offset long, length long, url string, digest string, record_id string"
 RECORD = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -96,7 +98,11 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records of the given index rows; revisits have no payload but tell its digest and size."""
+    """The records of the given index rows; revisits have no payload but tell its digest and size.
+
+    The index is tiny beside the archives, so the number of tasks follows the
+    bytes that its rows stand for, and a large archive is read by several tasks.
+    """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -114,4 +120,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(found, columns=[field.split()[0] for field in RECORD.split(", ")])
                 at = last
 
-    return index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
+    places = index.select("file", "offset", "length")
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    stretches = places.repartition(tasks, "file", F.floor(F.col("offset") / TASK_BYTES))
+    return stretches.sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
