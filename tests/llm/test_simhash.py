@@ -38,7 +38,7 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert [tuple(row) for row in rows] == [(i, f"{prints[i]:016x}", root[i]) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 2])
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4, 5])
 def test_links_connect_close_fingerprints_only(spark, max_bits):
     rng = random.Random(max_bits)
     values = {0, -1}
@@ -46,7 +46,7 @@ def test_links_connect_close_fingerprints_only(spark, max_bits):
         value = rng.getrandbits(64)
         for _ in range(8):
             values.add(value - (1 << 64) if value >> 63 else value)
-            value ^= sum(1 << rng.randrange(64) for _ in range(rng.randrange(4))) & ((1 << 64) - 1)
+            value ^= sum(1 << rng.randrange(64) for _ in range(rng.randrange(7))) & ((1 << 64) - 1)
     frame = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     expected = roots(values, lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count() <= max_bits)
     found = {row["node"]: row["root"] for row in components(close_links(frame, max_bits)).collect()}

@@ -1,20 +1,22 @@
 """SimHash near-duplicates by multi-index hashing.
 
-A fingerprint is split into two segments.  Within each, the ball of all values
-that differ in at most one bit is enumerated, the other segment staying as it
-is, and every fingerprint is entered into a table under these keys.  Two
-fingerprints with at most two different bits have a key in common: change one
-of the bits on either side.  Those found under a key are linked through the
-smallest of them once their whole distance is verified, so a group of copies
-costs as many links as it has members, not pairs.
+A fingerprint is split into two segments, and a table for each segment holds
+all fingerprints by its value.  Two fingerprints within the allowed distance
+are close in at least one segment, so each one looks up the small ball of
+values around its own in either table, and the whole distance of what it finds
+is verified.  Copies share one fingerprint and are linked once, and only so
+many different fingerprints lie within a few bits of each other, so a large
+group of near-duplicates costs no more links for each of its members.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from window_metrics.llm.common import utf8, written
@@ -47,21 +49,25 @@ def fingerprints(docs: DataFrame, *, shingle: int = 3, id_column: str = "doc_id"
     return docs.select(id_column, all_fingerprints(utf8(text_column)).alias("fingerprint"))
 
 
+def _ball(radius: int) -> list[int]:
+    """The changes of at most ``radius`` bits of a segment; none for a negative radius."""
+    return [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(SEGMENT_BITS), size)]
+
+
 def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints with at most ``max_bits`` (0 to 2) different bits."""
-    if max_bits not in (0, 1, 2):
-        raise ValueError(f"max_bits must be 0, 1 or 2: {max_bits}")
-    own = F.lit(0).cast("long")
-    low = [F.lit(1 << bit).cast("long") for bit in range(SEGMENT_BITS)]
-    high = [F.shiftleft(flip, SEGMENT_BITS) for flip in low]
-    ball = F.array(own, *low, *high) if max_bits else F.array(own)
-    entered = prints.select("fingerprint").distinct().select("fingerprint", F.explode(ball).alias("flip"))
-    table = entered.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"), "flip")
-    member = F.col("key").bitwiseXOR(F.col("flip"))
-    # With one bit allowed, only a fingerprint that is itself the key is within reach of all others under it.
-    first = F.min(member if max_bits == 2 else F.when(F.col("flip") == 0, member)).over(Window.partitionBy("key"))
-    found = table.select(member.alias("a"), first.alias("b")).filter("a <> b")
-    return found.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    """Links ``a``, ``b`` between all distinct fingerprints with at most ``max_bits`` (0 to 5) different bits."""
+    if not 0 <= max_bits <= 5:
+        raise ValueError(f"max_bits must be from 0 to 5: {max_bits}")
+    segments = [F.shiftrightunsigned("fingerprint", SEGMENT_BITS * place).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)) for place in range(2)]
+    tables = prints.select("fingerprint").distinct().select(F.col("fingerprint").alias("b"), F.posexplode(F.array(*segments)).alias("segment", "value"))
+    # More changed bits than both radii allow would be more than max_bits together.
+    balls = [F.array(*map(F.lit, _ball(radius))).cast("array<long>") for radius in (max_bits // 2, (max_bits - 1) // 2)]
+    flips = F.explode(F.element_at(F.array(*balls), F.col("segment") + 1)).alias("flip")
+    probes = tables.select(F.col("b").alias("a"), "segment", F.col("value").alias("own"), flips)
+    # Of two different values only the smaller one looks for the other.
+    probes = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).where("value >= own").drop("own", "flip")
+    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    return probes.join(tables, ["segment", "value"]).where((F.col("a") != F.col("b")) & (distance <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
