@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_texts import sentence
@@ -78,3 +79,21 @@ def test_all_columns_pass_through_the_stages(spark, data_dir):
         kept = stage(spark, docs, folder)
         assert kept.dtypes == docs.dtypes, name
         assert sorted(kept.collect()) == sorted(docs.collect()), name
+
+
+def test_report_adds_up(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    kinds = ("documents", "lines", "tokens")
+    totals = defaultdict(lambda: [0] * 6)
+    for row in corpus_pipeline.report(spark, folder).collect():
+        for place, name in enumerate([f"{side}_{kind}" for side in ("removed", "kept") for kind in kinds]):
+            assert row[name] >= 0
+            totals[row["step"]][place] += row[name]
+    docs = load(spark, folder, "documents")
+    texts = [row["text"] or "" for row in docs.select("text").collect()]
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    sizes = [len(texts), sum(text.count("\n") + 1 for text in texts if text), sum(len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts)]
+    for _, (step, found) in zip(corpus_pipeline.STAGES[:-1], sorted(totals.items())):
+        assert [removed + kept for removed, kept in zip(found[:3], found[3:])] == sizes, step
+        sizes = found[3:]
+    assert len(totals) == len(corpus_pipeline.STAGES) - 1
