@@ -7,12 +7,14 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from window_metrics.llm import decontamination, line_dedup, packing, quality, simhash
+from window_metrics.llm import decontamination, line_dedup, packing, quality, simhash, token_counts
 from window_metrics.llm.common import load, utf8, written
-from window_metrics.llm.queries import SEQUENCE_TOKENS, tokenizer_file
+from window_metrics.llm.queries import SEQUENCE_TOKENS, TOKEN_LIMIT, tokenizer_file
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,3 +73,33 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    """``documents``, ``lines`` and ``tokens`` by source and language; an empty text has no lines."""
+    lines = F.when(F.length("text") > 0, F.size(F.split("text", "\n"))).otherwise(0)
+    rows = docs.select(F.struct("source", "lang", lines.alias("lines")).alias("row"), "text")
+    counted = token_counts.token_counts(rows, tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT, id_column="row")
+    totals = [F.count(F.lit(1)).alias("documents"), F.sum("row.lines").alias("lines"), F.sum("n_tokens").alias("tokens")]
+    return written(counted.groupBy("row.source", "row.lang").agg(*totals), "sizes")
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, lines and tokens that each filtering stage removed and left, by source and language.
+
+    Packing comes last and removes nothing, so it is left out.
+    """
+    docs = load(spark, folder, "documents")
+    before, found = _sizes(docs), []
+    names = before.columns[2:]
+    for place, (name, stage) in enumerate(STAGES[:-1], 1):
+        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        after = _sizes(docs)
+        same = F.expr("before.source <=> after.source and before.lang <=> after.lang")
+        left = {kind: F.coalesce(f"after.{kind}", F.lit(0)) for kind in names}
+        removed = [(F.col(f"before.{kind}") - left[kind]).alias(f"removed_{kind}") for kind in names]
+        kept = [left[kind].alias(f"kept_{kind}") for kind in names]
+        stages = before.alias("before").join(after.alias("after"), same, "left")
+        found.append(stages.select(F.lit(place).alias("step"), F.lit(name).alias("stage"), "before.source", "before.lang", *removed, *kept))
+        before = after
+    return reduce(DataFrame.unionByName, found)
