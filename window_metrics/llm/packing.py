@@ -5,9 +5,9 @@ linear program asks how often to use each so that all pieces have a place in
 as few sequences as possible.  It only sees the histogram of lengths, so its
 size depends on the capacity and not on the corpus.  ``solve`` prices
 configurations by a knapsack over the capacity, raises the prices of lengths
-that are still badly covered, rounds the result down and goes on with what is
-left.  The pieces then find their places by their rank among those of equal
-length.
+that are still badly covered, rounds the result and solves the program again for what
+is left, until little is.  The pieces then find their places by their rank
+among those of equal length.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ ROUNDS = 12
 STEP = 0.5
 #: Configurations as good as the best one, to within this share, take part in a round.
 SLACK = 0.02
+#: No further program is solved when this share of all pieces is left, or when the last one placed less than it of its own.
+LITTLE = 0.05
 
 Configuration = dict[int, int]
 
@@ -97,9 +99,17 @@ def solve(histogram: Mapping[int, int], capacity: int) -> list[tuple[Configurati
             for p, n in configuration.items():
                 left[p] -= n * times
 
-    uses, choice = _relaxed(lengths, left.copy(), capacity)
-    for configuration, times in sorted(uses.items(), key=lambda item: -item[1]):
-        use(dict(configuration), int(times))
+    total = left.sum()
+    while True:
+        uses, choice = _relaxed(lengths, left.copy(), capacity)
+        before, due = left.sum(), 0.0
+        for configuration, times in sorted(uses.items(), key=lambda item: -item[1]):
+            # Fractions add up, so that configurations used less than once get their share, too.
+            use(dict(configuration), int(due + times) - int(due))
+            due += times
+        if left.sum() <= LITTLE * total or before - left.sum() < LITTLE * before:
+            break
+        lengths, left = lengths[left > 0], left[left > 0]
     for place in range(len(lengths) - 1, -1, -1):  # what rounding left, longest first
         while left[place]:
             use(_filled(place, capacity, lengths, choice, left), int(left[place]))
