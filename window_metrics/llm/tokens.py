@@ -40,6 +40,7 @@ class WordCache:
         # A special token between two words keeps them apart and shows where the next one's ids start.
         self._between, token = next((number, token) for number, token in self._tokenizer.get_added_tokens_decoder().items() if token.special)
         self._separator = token.content
+        self._drops_blanks = np.array_equal(self._ids(["a a"]), np.tile(self._ids(["a"]), 2))
         self._keep = keep
         self._known: dict[str | bytes, Any] = {}
         self._older: dict[str | bytes, Any] = {}
@@ -49,7 +50,13 @@ class WordCache:
         return np.array(encoding.ids, "<u4")
 
     def _encoded(self, words: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each word."""
+        """The ids of each word; all words are ASCII, or none is."""
+        if self._drops_blanks and words[0].isascii():
+            # Blanks are the quicker separators. ASCII characters stay in place when texts are normalized.
+            [encoding] = self._tokenizer.encode_batch([" ".join(words)], add_special_tokens=False)
+            ids, starts = np.array(encoding.ids, "<u4"), [start for start, _ in encoding.offsets]
+            cuts = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words])).tolist()
+            return (ids[first:last] for first, last in zip([0, *cuts], cuts))
         ids = self._ids(words)
         ends = np.flatnonzero(ids == self._between).tolist()
         if len(ends) != len(words) - 1:  # a word holds the special token itself
@@ -63,9 +70,10 @@ class WordCache:
         again = [word for word in new if word in self._older]
         self._known.update((word, self._older[word]) for word in again)
         ordered = list(new.difference(again))
-        if ordered:
-            texts = [word.decode("utf-8", "replace") if isinstance(word, bytes) else word for word in ordered]
-            self._known.update(zip(ordered, map(self._keep, self._encoded(texts)), strict=True))
+        for part in ([word for word in ordered if word.isascii()], [word for word in ordered if not word.isascii()]):
+            if part:
+                texts = [word.decode("utf-8", "replace") if isinstance(word, bytes) else word for word in part]
+                self._known.update(zip(part, map(self._keep, self._encoded(texts)), strict=True))
         found = list(map(self._known.__getitem__, words))
         for word in ordered:
             if len(word) > LONGEST_WORD:
