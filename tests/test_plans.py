@@ -51,6 +51,11 @@ def test_each_shuffle_follows_a_partial_aggregation(spark, data_dir):
         assert "HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1]
 
 
+def test_copies_for_very_wide_windows_are_not_shuffled(spark, data_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", _plan(batch.wide_windows(spark, f"{data_dir}/sf0.001")))
+    assert shuffles and not any("window_end" in line for line in shuffles)
+
+
 def test_payload_is_parsed_once(spark, data_dir):
     payloads = read_table(spark, f"{data_dir}/sf0.001", EVENT_PAYLOADS)
     for df in (decode_events(payloads), split_for_job(payloads, CLIENT_METRICS)[0]):
