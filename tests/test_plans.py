@@ -56,6 +56,11 @@ def test_copies_for_very_wide_windows_are_not_shuffled(spark, data_dir):
     assert shuffles and not any("window_end" in line for line in shuffles)
 
 
+def test_sweeps_shuffle_panes_before_they_are_copied_to_shapes(spark, data_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", _plan(sweep.client_metrics_sweep(spark, f"{data_dir}/sf0.001")))
+    assert shuffles and not any("shape_index" in line or "window_end" in line for line in shuffles)
+
+
 def test_payload_is_parsed_once(spark, data_dir):
     payloads = read_table(spark, f"{data_dir}/sf0.001", EVENT_PAYLOADS)
     for df in (decode_events(payloads), split_for_job(payloads, CLIENT_METRICS)[0]):
