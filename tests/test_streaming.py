@@ -159,3 +159,15 @@ def test_metrics_go_to_the_named_sink(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "message_sink", sink)
     run_message_job(messages, CLIENT_METRICS, f"{tmp_path}/kafka-job", sink_format="kafka", sink_options=broker)
     assert {"path": None, "sink_format": "kafka", **broker} in asked
+
+
+def test_wide_windows_keep_panes_of_open_windows_only(spark):
+    folder = fresh_folder(spark, "wide-state")
+    # Made-up deliveries: two in one minute, one four hours later and one that closes the first ones' windows.
+    times = ["01:00:10", "01:00:20", "05:00:00", "07:30:00"]
+    rows = [(f"2026-03-02 {time}.0", "id", "en", "fr", "a", "translation_delivered", 10, 10) for time in times]
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/events/part-1")
+    got = run_event_metrics_stream(spark, f"{folder}/events/*", folder, 21600, 60)
+    want = m.client_metrics(spark.createDataFrame(rows, EVENT_SCHEMA), 21600, 60).where("date <= '2026-03-02 07:30:00'")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert spark.read.parquet(f"{folder}/checkpoint/panes/0").count() == 2
