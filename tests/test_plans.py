@@ -8,7 +8,8 @@ import re
 
 from window_metrics.operators.payloads import decode_events, split_for_job, CLIENT_METRICS
 from window_metrics.plans import batch, sweep
-from window_metrics.sources.tables import EVENT_PAYLOADS, read_table
+from window_metrics.sources.messages import decode_metric_messages
+from window_metrics.sources.tables import EVENT_PAYLOADS, METRIC_PAYLOADS, read_table
 
 
 def _plan(df) -> str:
@@ -67,6 +68,11 @@ def test_payload_is_parsed_once(spark, data_dir):
         assert _formatted(df).count("parseJson") == 1
 
 
+def test_published_metrics_are_parsed_once(spark, data_dir):
+    published = decode_metric_messages(read_table(spark, f"{data_dir}/sf0.001", METRIC_PAYLOADS))
+    assert _formatted(published).count("parseJson") == 1
+
+
 def test_stream_aggregation_combines_before_the_shuffle_and_keeps_only_aggregates(spark, data_dir):
     from window_metrics.schema import EVENT_SCHEMA
     from window_metrics.sources.messages import read_message_stream
