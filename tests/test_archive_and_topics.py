@@ -115,6 +115,8 @@ def test_publisher_and_subscriber_restart_on_their_own(spark, file_format):
             for _ in range(2):
                 landed = land_client_metrics(spark, topic, f"{folder}/subscriber").collect()
     events = [payload_event(value) for rows in steps for _, _, value in rows]
+    # Between runs the publisher keeps one row per client and minute that an open window holds.
+    assert spark.read.parquet(f"{folder}/publisher/checkpoint/panes/2").count() == 1
     # The third event came after its window had closed, and the last one's is still open.
     assert Counter(tuple(row)[1:] for row in landed) == client_metrics_rows([events[0], events[1], events[3]], 60, 60)
 
