@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import uuid
 from collections import Counter
 
@@ -171,3 +172,15 @@ def test_wide_windows_keep_panes_of_open_windows_only(spark):
     want = m.client_metrics(spark.createDataFrame(rows, EVENT_SCHEMA), 21600, 60).where("date <= '2026-03-02 07:30:00'")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert spark.read.parquet(f"{folder}/checkpoint/panes/0").count() == 2
+
+
+def test_a_delay_keeps_panes_until_their_last_window_closes(spark):
+    folder = fresh_folder(spark, "delayed-state")
+    steps = [("18:00:10", "19:30:00"), ("18:29:30", "18:10:00"), ("20:30:00",)]
+    for step, times in enumerate(steps):
+        _land(spark, folder, f"step-{step}", [_message("a", time, 10) for time in times])
+        got = run_client_metrics_stream(spark, f"{folder}/landing/*", folder, 120, 60, delay_seconds=3600)
+        panes = spark.read.parquet(f"{folder}/checkpoint/panes/{step}")
+        assert panes.count() == [1, 2, 2][step]
+    # The event of 18:10 came after its windows had closed; that of 18:29:30 missed the first of its two.
+    assert sorted(r.date[11:] for r in got.collect()) == ["18:01:00", "18:02:00", "18:31:00"]
