@@ -174,6 +174,21 @@ def test_wide_windows_keep_panes_of_open_windows_only(spark):
     assert spark.read.parquet(f"{folder}/checkpoint/panes/0").count() == 2
 
 
+def test_a_micro_batch_that_runs_again_publishes_nothing_twice(spark):
+    folder = fresh_folder(spark, "repeated-batch")
+    source = f"{folder}/landing/*"
+    for step, times in enumerate([("18:00:10", "18:05:00"), ("18:04:30", "18:20:00")]):
+        _land(spark, folder, f"step-{step}", [_message("a", time, 10) for time in times])
+        published = Counter(map(tuple, run_client_metrics_stream(spark, source, folder, 120, 60).collect()))
+    # As after a stop between writing the last micro-batch and noting that it is done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{folder}/checkpoint/windows/commits/{name}")
+    assert Counter(map(tuple, run_client_metrics_stream(spark, source, folder, 120, 60).collect())) == published
+    _land(spark, folder, "step-2", [_message("a", "18:30:00", 10)])
+    final = run_client_metrics_stream(spark, source, folder, 120, 60).collect()
+    assert sorted(r.date[11:] for r in final) == ["18:01:00", "18:02:00", "18:06:00", "18:07:00", "18:21:00", "18:22:00"]
+
+
 def test_a_delay_keeps_panes_until_their_last_window_closes(spark):
     folder = fresh_folder(spark, "delayed-state")
     steps = [("18:00:10", "19:30:00"), ("18:29:30", "18:10:00"), ("20:30:00",)]
