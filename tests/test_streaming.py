@@ -189,6 +189,20 @@ def test_a_micro_batch_that_runs_again_publishes_nothing_twice(spark):
     assert sorted(r.date[11:] for r in final) == ["18:01:00", "18:02:00", "18:06:00", "18:07:00", "18:21:00", "18:22:00"]
 
 
+def test_closed_windows_of_all_micro_batches_lie_in_one_folder(spark):
+    folder = fresh_folder(spark, "closed-windows")
+    for step, times in enumerate([("18:00:10", "18:05:00"), ("18:04:30", "18:20:00")]):
+        _land(spark, folder, f"step-{step}", [_message("a", time, 10) for time in times])
+        published = Counter(map(tuple, run_client_metrics_stream(spark, f"{folder}/landing/*", folder, 120, 60).collect()))
+    found = [entry for entry in os.scandir(f"{folder}/closed") if not entry.name.startswith(("_", "."))]
+    assert len(found) > 1 and all(entry.is_file() for entry in found)
+    # As after a stop between handing on the last closed windows and keeping the open panes.
+    os.rename(f"{folder}/checkpoint/panes/1", f"{folder}/panes-aside")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{folder}/checkpoint/windows/commits/{name}")
+    assert Counter(map(tuple, run_client_metrics_stream(spark, f"{folder}/landing/*", folder, 120, 60).collect())) == published
+
+
 def test_a_delay_keeps_panes_until_their_last_window_closes(spark):
     folder = fresh_folder(spark, "delayed-state")
     steps = [("18:00:10", "19:30:00"), ("18:29:30", "18:10:00"), ("20:30:00",)]
