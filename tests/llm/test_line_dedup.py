@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from corpus_texts import ODD_TEXTS, documents, sentence, with_odd_ids
+from window_metrics.llm import line_dedup
+from window_metrics.llm.common import written
 from window_metrics.llm.line_dedup import without_repeated_lines
 
 
@@ -54,3 +56,16 @@ def test_odd_ids_keep_their_rows(spark, values):
     frame = with_odd_ids(spark, values)
     found = without_repeated_lines(frame)
     assert Counter(row["doc_id"] for row in found.collect()) == Counter(row["doc_id"] for row in frame.collect())
+
+
+def test_tokens_of_all_lines_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def noted(frame, name):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return written(frame, name)
+
+    monkeypatch.setattr(line_dedup, "written", noted)
+    without_repeated_lines(documents(spark, texts()))
+    assert "SortMergeJoin" in plans["shared-tokens"]
+    assert "BroadcastHashJoin" not in plans["shared-tokens"] + plans["similar-lines"]

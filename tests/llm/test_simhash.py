@@ -62,3 +62,9 @@ def test_chains_and_stars(spark):
 def test_odd_ids_and_no_documents(spark):
     assert near_duplicates(with_odd_ids(spark, ODD_TEXTS)).count() == len(ODD_TEXTS)
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_neighbouring_values_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(1,), (3,)], "fingerprint long")
+    plan = close_links(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
